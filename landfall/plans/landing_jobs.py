@@ -41,3 +41,150 @@ def land_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing = new_landing(spark, "land_messages")
     L.run_landing(spark, topic_table(tables_dir).read_stream(spark), landing)
     return L.read_landed(spark, landing)
+
+
+
+
+def archive_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the text-date topic unchanged: strict decode with its own schema
+    (any malformed payload fails the job before its batch commits) and Parquet
+    files in the single directory bucket-0, with wire names and values."""
+    landing = new_landing(spark, "archive_messages", schema=RETAIL_WIRE_TEXT_DATE,
+                          clean=False, strict=True, directory="bucket-0")
+    L.run_landing(spark, topic_table(tables_dir, LEGACY_TOPIC).read_stream(spark), landing)
+    return L.read_landed(spark, landing)
+
+
+def fixed_bucket_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive with every file in bucket-0, and the rows that landed there."""
+    landing = new_landing(spark, "fixed_bucket_sink", schema=RETAIL_WIRE_TEXT_DATE,
+                          clean=False, strict=True, directory="bucket-0")
+    L.run_landing(spark, topic_table(tables_dir, LEGACY_TOPIC).read_stream(spark), landing)
+    return _rows_per_bucket(L.read_landed_with_bucket(spark, landing))
+
+
+FIXED_BUCKET_SINK_SQL = "SELECT 'bucket-0' AS bucket, CAST(count(*) AS BIGINT) AS row_count FROM legacy_messages"
+
+
+def _rows_per_bucket(landed: DataFrame) -> DataFrame:
+    return landed.groupBy(L.BUCKET).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def hourly_bucket_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landing with one directory per hour, named yyyy-MM-dd--HH after the
+    UTC hour of each message's time (standing in for the wall clock), and the
+    rows per directory."""
+    landing = new_landing(spark, "hourly_bucket_sink", bucket=L.hour_bucket(F.col("ts")))
+    L.run_landing(spark, topic_table(tables_dir).read_stream(spark), landing)
+    return _rows_per_bucket(L.read_landed_with_bucket(spark, landing))
+
+
+def wall_clock_bucket_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landing's default layout: one directory per wall-clock hour at write
+    time. Returns the rows per directory."""
+    landing = new_landing(spark, "wall_clock_bucket_layout")
+    L.run_landing(spark, topic_table(tables_dir).read_stream(spark), landing)
+    return _rows_per_bucket(L.read_landed_with_bucket(spark, landing))
+
+
+def periodic_commit(spark: SparkSession, tables_dir: str, interval: str = "5 seconds") -> DataFrame:
+    """The landing as a continuous stream committing every ``interval``; once
+    the available input is processed it is stopped, keeping its checkpoint."""
+    landing = new_landing(spark, "periodic_commit")
+    L.run_landing(spark, topic_table(tables_dir).read_stream(spark), landing,
+                  trigger={"processingTime": interval})
+    return L.read_landed(spark, landing)
+
+
+def checkpoint_reuse_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land with checkpoint A, then try the same output with a fresh checkpoint
+    B: the second start is refused before it writes anything. Returns the
+    output, unchanged by the refused start."""
+    landing = new_landing(spark, "checkpoint_reuse_guard")
+    topic = topic_table(tables_dir)
+    L.run_landing(spark, topic.read_stream(spark), landing)
+    fresh = L.Landing(output=landing.output, checkpoint=landing.checkpoint + "-fresh")
+    try:
+        L.run_landing(spark, topic.read_stream(spark), fresh)
+    except L.LandingRefused as refused:
+        log.info("refused as expected: %s", refused)
+    else:
+        raise RuntimeError("a fresh checkpoint over a committed output was not refused")
+    return L.read_landed(spark, landing)
+
+
+def replay_from_position(spark: SparkSession, tables_dir: str, savepoint_id: int | None = None) -> DataFrame:
+    """Land, into a new output with a new checkpoint, every message at or after
+    a saved position (by default the earliest savepoint). Partitions the
+    position does not name start at their earliest offset. The end positions
+    of the replay are saved beside the output for later replays."""
+    from landfall.sources.tables import table
+    savepoints = table(spark, tables_dir, "savepoints")
+    if savepoint_id is None:
+        savepoint_id = savepoints.agg(F.min("savepoint_id")).first()[0]
+    positions = savepoints.where(F.col("savepoint_id") == F.lit(savepoint_id))
+    keep = L.positions_filter(positions)
+    landing = new_landing(spark, "replay_from_position")
+    topic = topic_table(tables_dir)
+    L.run_landing(spark, topic.read_stream(spark).where(keep), landing)
+    next_id = savepoints.agg(F.max("savepoint_id")).first()[0] + 1
+    L.end_positions(topic.read(spark).where(keep), next_id).write.mode("error").parquet(
+        landing.output + "-positions")
+    return L.read_landed(spark, landing)
+
+
+def landing_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per micro-batch of the landing: messages read, malformed payloads
+    dropped and rows written, as counted inside the landing query."""
+    landing = new_landing(spark, "landing_batch_metrics")
+    run = L.run_landing(spark, topic_table(tables_dir).read_stream(spark), landing)
+    rows = [(b["batch_id"], b["messages"], b["malformed"], b["written"], b["duration_ms"]) for b in run.batches]
+    return spark.createDataFrame(
+        rows, "batch_id bigint, messages bigint, malformed bigint, written bigint, duration_ms bigint")
+
+
+def reconcile_publish_land(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: messages read, malformed payloads dropped and rows
+    landed, all counted by the landing query itself."""
+    topic = topic_table(tables_dir)
+    partitions = sorted(r[0] for r in topic.read(spark).select("partition").distinct().collect())
+    landing = new_landing(spark, "reconcile_publish_land")
+    run = L.run_landing(spark, topic.read_stream(spark), landing, partitions=partitions)
+    rows = []
+    for p in partitions:
+        total = {k: sum(b.get(f"{k}_{p}", 0) for b in run.batches) for k in ("messages", "malformed", "written")}
+        rows.append((p, total["messages"], total["malformed"], total["written"]))
+    return spark.createDataFrame(rows, "partition int, messages bigint, malformed bigint, landed bigint")
+
+
+def quarantine_malformed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set aside every message whose payload cannot be decoded, with its
+    position, key, bytes and size, in a quarantine table, while the landing of
+    the well-formed messages goes on. Returns the quarantine table."""
+    from landfall.operators.avro_decode import VALID, decode_payloads
+    from landfall.streaming.drain import drain_to_parquet
+    topic = topic_table(tables_dir)
+    base = workspace.fresh_dir(spark, "quarantine_malformed_messages")
+    checked = decode_payloads(topic.read_stream(spark), RETAIL_WIRE,
+                              keep=["partition", "offset", "key", "value"])
+    bad = checked.where(~F.col(VALID)).select(
+        "partition", "offset", "key", "value", F.octet_length("value").alias("payload_bytes"))
+    quarantine = drain_to_parquet(spark, bad, f"{base}/quarantine", f"{base}/quarantine-checkpoint")
+    landing = L.Landing(output=f"{base}/output", checkpoint=f"{base}/checkpoint")
+    L.run_landing(spark, topic.read_stream(spark), landing)
+    return quarantine
+
+
+def land_events_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event rows turned into messages of the event schema, published to a
+    message table and landed by the same decode-and-clean job, with the
+    schema as a parameter."""
+    from landfall.plans.topic_jobs import events_to_messages
+    from landfall.schemas import EVENT_WIRE
+    base = workspace.fresh_dir(spark, "land_events_messages")
+    topic = MessageTable(f"{base}/messages")
+    topic.publish(events_to_messages(spark, tables_dir))
+    landing = L.Landing(output=f"{base}/output", checkpoint=f"{base}/checkpoint", schema=EVENT_WIRE,
+                        names={f.name: f.name for f in EVENT_WIRE.fields})
+    L.run_landing(spark, topic.read_stream(spark), landing)
+    return L.read_landed(spark, landing)

@@ -79,6 +79,13 @@ class Landing:
     bucket: Column | None = None
     clean: bool = True
     strict: bool = False
+    directory: str | None = None
+
+    @property
+    def sink_path(self) -> str:
+        """Where the file sink writes: the output itself (one sub-folder per
+        bucket), or a single fixed folder below it."""
+        return f"{self.output}/{self.directory}" if self.directory else self.output
 
     def landed_schema(self) -> T.StructType:
         if not self.clean:
@@ -87,28 +94,42 @@ class Landing:
                              for f in self.schema.fields])
 
 
-def land_records(messages: DataFrame, landing: Landing) -> DataFrame:
+def land_records(messages: DataFrame, landing: Landing,
+                 partitions: list[int] | None = None) -> DataFrame:
     """The landing transformation on a (streaming or batch) message DataFrame.
 
-    Only ``value`` and the columns the bucket needs cross into the decoder.
+    Only ``value`` and the bucket cross into the decoder. With ``partitions``,
+    messages, malformed payloads and written rows are also counted per topic
+    partition, inside the same query.
     """
-    bucket = landing.bucket if landing.bucket is not None else wall_clock_bucket()
-    staged = messages.select(F.col("value"), bucket.alias(BUCKET))
-    decoded = decode_payloads(staged, landing.schema, keep=[BUCKET])
-    counted = decoded.observe(
-        METRICS,
+    if landing.directory:
+        bucket = F.lit(landing.directory)
+    else:
+        bucket = landing.bucket if landing.bucket is not None else wall_clock_bucket()
+    extra = ["partition"] if partitions else []
+    staged = messages.select(F.col("value"), bucket.alias(BUCKET), *extra)
+    decoded = decode_payloads(staged, landing.schema, keep=[BUCKET] + extra)
+    metrics = [
         F.count(F.lit(1)).alias("messages"),
         F.count_if(~F.col(VALID)).alias("malformed"),
         F.count_if(F.col(VALID)).alias("written"),
-    )
+    ]
+    for p in partitions or []:
+        here = F.col("partition") == F.lit(p)
+        metrics += [F.count_if(here).alias(f"messages_{p}"),
+                    F.count_if(here & ~F.col(VALID)).alias(f"malformed_{p}"),
+                    F.count_if(here & F.col(VALID)).alias(f"written_{p}")]
+    counted = decoded.observe(METRICS, *metrics)
     if landing.strict:
         kept = counted.where(F.when(F.col(VALID), F.lit(True)).otherwise(
             F.raise_error(F.lit("malformed Avro payload"))))
     else:
         kept = counted.where(F.col(VALID))
     if landing.clean:
-        return sanitize_rename(kept, landing.schema, names=landing.names, keep=[BUCKET])
-    return kept.select(*[F.col(f.name) for f in landing.schema.fields], F.col(BUCKET))
+        out = sanitize_rename(kept, landing.schema, names=landing.names, keep=[BUCKET])
+    else:
+        out = kept.select(*[F.col(f.name) for f in landing.schema.fields], F.col(BUCKET))
+    return out.drop(BUCKET) if landing.directory else out
 
 
 def _sink_log_batches(spark: SparkSession, output: str) -> list[str]:
@@ -128,7 +149,7 @@ def check_binding(spark: SparkSession, landing: Landing) -> None:
     if bound is not None and bound != landing.output:
         raise LandingRefused(
             f"checkpoint {landing.checkpoint} belongs to output {bound}, not {landing.output}")
-    if _checkpoint_is_fresh(spark, landing.checkpoint) and _sink_log_batches(spark, landing.output):
+    if _checkpoint_is_fresh(spark, landing.checkpoint) and _sink_log_batches(spark, landing.sink_path):
         raise LandingRefused(
             f"output {landing.output} already holds committed batches; starting it with the fresh "
             f"checkpoint {landing.checkpoint} would silently skip new batches. Resume with the "
@@ -163,32 +184,36 @@ def _batch_metrics(query) -> list[dict]:
         if p.numInputRows == 0 and m is None:
             continue
         row = m.asDict() if m is not None else {"messages": 0, "malformed": 0, "written": 0}
-        out.append({"batch_id": p.batchId, "input_rows": int(p.numInputRows),
-                    "messages": int(row["messages"] or 0), "malformed": int(row["malformed"] or 0),
-                    "written": int(row["written"] or 0), "duration_ms": p.batchDuration})
+        entry = {"batch_id": p.batchId, "input_rows": int(p.numInputRows),
+                 "duration_ms": p.batchDuration}
+        entry.update({k: int(v or 0) for k, v in row.items()})
+        out.append(entry)
     return out
 
 
 def start_landing(spark: SparkSession, messages: DataFrame, landing: Landing,
-                  trigger: dict | None = None, query_name: str | None = None):
+                  trigger: dict | None = None, query_name: str | None = None,
+                  partitions: list[int] | None = None):
     """Start the landing query on a streaming message DataFrame and return it.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``; the default drains
     what is available and stops. Commits happen per micro-batch.
     """
     check_binding(spark, landing)
-    records = land_records(messages, landing)
+    records = land_records(messages, landing, partitions)
     writer = (records.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", landing.checkpoint)
-              .partitionBy(BUCKET))
+              .option("checkpointLocation", landing.checkpoint))
+    if not landing.directory:
+        writer = writer.partitionBy(BUCKET)
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start(landing.output)
+    return writer.start(landing.sink_path)
 
 
 def run_landing(spark: SparkSession, messages: DataFrame, landing: Landing,
-                trigger: dict | None = None, drain_and_stop: bool = True) -> LandingRun:
+                trigger: dict | None = None, drain_and_stop: bool = True,
+                partitions: list[int] | None = None) -> LandingRun:
     """Run the landing until the available input is processed, then stop.
 
     With the default ``availableNow`` trigger the query stops by itself. With a
@@ -199,7 +224,7 @@ def run_landing(spark: SparkSession, messages: DataFrame, landing: Landing,
     retention = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates", "100")
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(max(int(retention), 100000)))
     try:
-        query = start_landing(spark, messages, landing, trigger)
+        query = start_landing(spark, messages, landing, trigger, partitions=partitions)
     finally:
         spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", retention)
     try:
@@ -222,17 +247,19 @@ def run_landing(spark: SparkSession, messages: DataFrame, landing: Landing,
 def read_landed(spark: SparkSession, landing: Landing) -> DataFrame:
     """The landed rows, read through the output's commit log (uncommitted files
     are never seen). An output with no committed files reads as empty."""
-    schema = landing.landed_schema()
-    if not _sink_log_batches(spark, landing.output):
-        return spark.createDataFrame([], schema)
-    return (spark.read.schema(T.StructType(schema.fields + [T.StructField(BUCKET, T.StringType())]))
-            .parquet(landing.output).select(*[f.name for f in schema.fields]))
+    return read_landed_with_bucket(spark, landing).select(*landing.landed_schema().fieldNames())
 
 
 def read_landed_with_bucket(spark: SparkSession, landing: Landing) -> DataFrame:
+    """The landed rows and the directory (bucket) each one landed in."""
     schema = landing.landed_schema()
-    return (spark.read.schema(T.StructType(schema.fields + [T.StructField(BUCKET, T.StringType())]))
-            .parquet(landing.output))
+    with_bucket = T.StructType(schema.fields + [T.StructField(BUCKET, T.StringType())])
+    if not _sink_log_batches(spark, landing.sink_path):
+        return spark.createDataFrame([], with_bucket)
+    if landing.directory:
+        return (spark.read.schema(schema).parquet(landing.sink_path)
+                .withColumn(BUCKET, F.lit(landing.directory)))
+    return spark.read.schema(with_bucket).parquet(landing.output)
 
 
 # ------------------------------------------------------------------ positions

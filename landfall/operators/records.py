@@ -32,7 +32,7 @@ def require_keys(cells: DataFrame, keys=KEY_COLUMNS) -> DataFrame:
 
 
 def parse_cells(cells: DataFrame, schema: T.StructType = RETAIL_WIRE,
-                date_fields=("InvoiceDate",)) -> DataFrame:
+                date_fields=("InvoiceDate",), keep: list[str] | None = None) -> DataFrame:
     """Typed record from trimmed text cells, strictly: blank cells become null
     and an invalid number or date fails the job. Long fields named in
     ``date_fields`` are parsed as M/d/yyyy H:mm (UTC) to epoch milliseconds."""
@@ -49,7 +49,7 @@ def parse_cells(cells: DataFrame, schema: T.StructType = RETAIL_WIRE,
             cols.append(C.strict_epoch_millis(f.name, f.name).alias(f.name))
         else:
             raise TypeError(f"no strict text parser for {f.name}: {dt.simpleString()}")
-    return cells.select(*cols)
+    return cells.select(*(keep or []), *cols)
 
 
 def parse_rows(cells: DataFrame) -> DataFrame:

@@ -148,7 +148,7 @@ SAFE_DOUBLE_SQL = (
 # ------------------------------------------------------------------ publishing
 
 def publish_with_count(spark: SparkSession, messages: DataFrame, target: MessageTable,
-                       progress_every: int | None = None) -> int:
+                       progress_every: int | None = None, extra: list[str] | None = None) -> int:
     """Append messages to ``target`` and return how many were written.
 
     The count is taken on the write itself with ``observe``. With
@@ -161,7 +161,7 @@ def publish_with_count(spark: SparkSession, messages: DataFrame, target: Message
     if progress_every:
         counted, stop = _with_progress(spark, counted, progress_every)
     try:
-        target.publish(counted)
+        target.publish(counted, extra=extra)
     finally:
         if stop is not None:
             stop.set()

@@ -67,8 +67,10 @@ class MessageTable:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return reader.parquet(stream_path(spark, self.location))
 
-    def publish(self, messages: DataFrame, *, max_records_per_file: int | None = None) -> None:
-        """Append messages. Missing contract columns are filled with nulls; the
+    def publish(self, messages: DataFrame, *, max_records_per_file: int | None = None,
+                extra: list[str] | None = None) -> None:
+        """Append messages. Missing contract columns are filled with nulls and
+        ``extra`` columns (such as the upload a message came from) are kept; the
         write is append-only and a failed write fails the job."""
         if self.transport == "kafka":
             writer = messages.select("key", "value").write.format("kafka").option("topic", self.topic)
@@ -77,7 +79,7 @@ class MessageTable:
                 writer = writer.option(k, v)
             writer.save()
             return
-        writer = conform(messages).write.mode("append")
+        writer = conform(messages, extra).write.mode("append")
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
         writer.parquet(self.location)
@@ -93,13 +95,13 @@ def stream_path(spark: SparkSession, location: str) -> str:
     return location
 
 
-def conform(messages: DataFrame) -> DataFrame:
+def conform(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Select the message-table columns, filling absent ones with typed nulls."""
     have = set(messages.columns)
     return messages.select(*[
         (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in MESSAGES.fields
-    ])
+    ], *(extra or []))
 
 
 def kafka_table(topic: str, bootstrap_servers: str, **options) -> MessageTable:

@@ -84,7 +84,8 @@ class Landing:
     @property
     def sink_path(self) -> str:
         """Where the file sink writes: the output itself (one sub-folder per
-        bucket), or a single fixed folder below it."""
+        bucket when ``directory`` is None, flat when it is ''), or a single fixed
+        folder below it."""
         return f"{self.output}/{self.directory}" if self.directory else self.output
 
     def landed_schema(self) -> T.StructType:
@@ -102,7 +103,7 @@ def land_records(messages: DataFrame, landing: Landing,
     messages, malformed payloads and written rows are also counted per topic
     partition, inside the same query.
     """
-    if landing.directory:
+    if landing.directory is not None:
         bucket = F.lit(landing.directory)
     else:
         bucket = landing.bucket if landing.bucket is not None else wall_clock_bucket()
@@ -129,7 +130,7 @@ def land_records(messages: DataFrame, landing: Landing,
         out = sanitize_rename(kept, landing.schema, names=landing.names, keep=[BUCKET])
     else:
         out = kept.select(*[F.col(f.name) for f in landing.schema.fields], F.col(BUCKET))
-    return out.drop(BUCKET) if landing.directory else out
+    return out.drop(BUCKET) if landing.directory is not None else out
 
 
 def _sink_log_batches(spark: SparkSession, output: str) -> list[str]:
@@ -203,7 +204,7 @@ def start_landing(spark: SparkSession, messages: DataFrame, landing: Landing,
     records = land_records(messages, landing, partitions)
     writer = (records.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", landing.checkpoint))
-    if not landing.directory:
+    if landing.directory is None:
         writer = writer.partitionBy(BUCKET)
     if query_name:
         writer = writer.queryName(query_name)
@@ -256,9 +257,9 @@ def read_landed_with_bucket(spark: SparkSession, landing: Landing) -> DataFrame:
     with_bucket = T.StructType(schema.fields + [T.StructField(BUCKET, T.StringType())])
     if not _sink_log_batches(spark, landing.sink_path):
         return spark.createDataFrame([], with_bucket)
-    if landing.directory:
+    if landing.directory is not None:
         return (spark.read.schema(schema).parquet(landing.sink_path)
-                .withColumn(BUCKET, F.lit(landing.directory)))
+                .withColumn(BUCKET, F.lit(landing.directory or None).cast("string")))
     return spark.read.schema(with_bucket).parquet(landing.output)
 
 

@@ -263,11 +263,11 @@ def backlog_since_savepoint(spark: SparkSession, tables_dir: str, max_positions:
     placed = positions.join(F.broadcast(cuts), ["topic", "partition"]).select(
         "savepoint_id", "topic", "partition", "next_offset",
         F.size(F.filter("cuts", lambda c: c <= F.col("next_offset"))).alias("own_range"))
+    after = F.col("range") >= F.col("own_range")
     summed = (placed.join(per_range, ["topic", "partition"], "left")
-              .where(F.col("range").isNull() | (F.col("range") >= F.col("own_range")))
               .groupBy("savepoint_id", "topic", "partition", "next_offset")
-              .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("pending"),
-                   F.min("oldest").alias("oldest_pending_ts")))
+              .agg(F.coalesce(F.sum(F.when(after, F.col("n"))), F.lit(0)).cast("long").alias("pending"),
+                   F.min(F.when(after, F.col("oldest"))).alias("oldest_pending_ts")))
     return summed.select("savepoint_id", "partition", "next_offset", "pending", "oldest_pending_ts")
 
 

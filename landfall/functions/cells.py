@@ -77,14 +77,12 @@ def _double_value(t: Column) -> Column:
 
 
 def _date_parts(t: Column):
-    return [F.regexp_extract(t, DATE_TEXT, i).try_cast(T.IntegerType()) for i in range(1, 6)]
+    """Month, day, year, hour and minute of a date text (null where absent)."""
+    parts = F.split(t, "[/ :]")
+    return [F.try_element_at(parts, F.lit(i)).try_cast(T.IntegerType()) for i in range(1, 6)]
 
 
-def date_text_ok(t) -> Column:
-    """True when ``t`` is M/d/yyyy H:mm with a real month, a day of 1-31, an hour
-    of 0-23 (or 24:00) and minutes 0-59."""
-    t = _c(t)
-    month, day, year, hour, minute = _date_parts(t)
+def _date_ok(t: Column, month, day, year, hour, minute) -> Column:
     return (
         t.rlike(DATE_TEXT)
         & month.between(1, 12)
@@ -95,19 +93,22 @@ def date_text_ok(t) -> Column:
     )
 
 
-def _epoch_millis_unchecked(t: Column) -> Column:
-    """Epoch milliseconds (UTC) of a date text that passed ``date_text_ok``. A
-    day past the end of the month becomes its last day; 24:00 is the next
-    midnight. Computed from calendar arithmetic, so no session zone is involved."""
-    month, day, year, hour, minute = _date_parts(t)
-    ok = date_text_ok(t)
-    first = F.make_date(F.when(ok, year).otherwise(F.lit(1970)),
-                        F.when(ok, month).otherwise(F.lit(1)), F.lit(1))
+def date_text_ok(t) -> Column:
+    """True when ``t`` is M/d/yyyy H:mm with a real month, a day of 1-31, an hour
+    of 0-23 (or 24:00) and minutes 0-59."""
+    t = _c(t)
+    return _date_ok(t, *_date_parts(t))
+
+
+def _epoch_millis(month, day, year, hour, minute) -> Column:
+    """Epoch milliseconds (UTC) from date parts that passed the check. A day past
+    the end of the month becomes its last day; 24:00 is the next midnight.
+    Computed from calendar arithmetic, so no session zone is involved."""
+    first = F.make_date(year, month, F.lit(1))
     day_in_month = F.least(day, F.dayofmonth(F.last_day(first)))
     days = F.unix_date(first) + day_in_month - F.lit(1)
-    millis = (days.cast("long") * F.lit(MILLIS_PER_DAY)
-              + hour.cast("long") * F.lit(3_600_000) + minute.cast("long") * F.lit(60_000))
-    return F.when(ok, millis)
+    return (days.cast("long") * F.lit(MILLIS_PER_DAY)
+            + hour.cast("long") * F.lit(3_600_000) + minute.cast("long") * F.lit(60_000))
 
 
 def _fail(name: str, raw: Column) -> Column:
@@ -135,11 +136,29 @@ def strict_epoch_millis(c, name: str = "InvoiceDate") -> Column:
     """Trimmed M/d/yyyy H:mm cell as UTC epoch milliseconds; blank gives null;
     anything else fails the job."""
     t = null_if_blank(c)
+    parts = _date_parts(t)
     return (F.when(t.isNull(), F.lit(None).cast(T.LongType()))
-            .when(date_text_ok(t), _epoch_millis_unchecked(t))
+            .when(_date_ok(t, *parts), _epoch_millis(*parts))
             .otherwise(_fail(name, _c(c))))
 
 
+def strict_from_trimmed(t: Column, kind: str, name: str, parts: list[Column] | None = None) -> Column:
+    """The strict parse of an already trimmed cell (null when blank). For
+    dates, ``parts`` are the precomputed ``_date_parts(t)`` columns; computing
+    them in an earlier ``select`` keeps each regular expression and split to one
+    evaluation per row."""
+    if kind == "int":
+        ok, value = int_text_ok(t), t.try_cast(T.IntegerType())
+    elif kind == "double":
+        ok, value = double_text_ok(t), _double_value(t)
+    elif kind == "date":
+        parts = parts if parts is not None else _date_parts(t)
+        ok, value = _date_ok(t, *parts), _epoch_millis(*parts)
+    else:
+        raise ValueError(kind)
+    return F.when(t.isNull(), F.lit(None)).when(ok, value).otherwise(_fail(name, t))
+
+
 def cell_ok(c, kind: str) -> Column:
     """True when a cell passes the strict parse of ``kind`` ('int', 'double' or
     'date'); a blank cell passes (it becomes null)."""

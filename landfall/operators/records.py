@@ -35,21 +35,56 @@ def parse_cells(cells: DataFrame, schema: T.StructType = RETAIL_WIRE,
                 date_fields=("InvoiceDate",), keep: list[str] | None = None) -> DataFrame:
     """Typed record from trimmed text cells, strictly: blank cells become null
     and an invalid number or date fails the job. Long fields named in
-    ``date_fields`` are parsed as M/d/yyyy H:mm (UTC) to epoch milliseconds."""
-    cols = []
+    ``date_fields`` are parsed as M/d/yyyy H:mm (UTC) to epoch milliseconds.
+
+    The work is staged in three narrow ``select``s - trim each cell once, split
+    each date once, then check and convert - so that no regular expression or
+    trim runs more than once per cell; all three stay in one codegen stage.
+    """
+    keep = keep or []
+    kinds = {}
     for f in schema.fields:
         dt = f.dataType
         if isinstance(dt, T.StringType):
-            cols.append(C.null_if_blank(f.name).alias(f.name))
+            kinds[f.name] = "string"
         elif isinstance(dt, T.IntegerType):
-            cols.append(C.strict_int(f.name, f.name).alias(f.name))
+            kinds[f.name] = "int"
         elif isinstance(dt, T.DoubleType):
-            cols.append(C.strict_double(f.name, f.name).alias(f.name))
+            kinds[f.name] = "double"
         elif isinstance(dt, T.LongType) and f.name in date_fields:
-            cols.append(C.strict_epoch_millis(f.name, f.name).alias(f.name))
+            kinds[f.name] = "date"
         else:
             raise TypeError(f"no strict text parser for {f.name}: {dt.simpleString()}")
-    return cells.select(*(keep or []), *cols)
+    names = list(kinds)
+    trimmed = cells.select(*keep, *[C.null_if_blank(n).alias(f"__t{i}") for i, n in enumerate(names)])
+    date_cols = []
+    for i, n in enumerate(names):
+        if kinds[n] == "date":
+            date_cols += [p.alias(f"__d{i}_{j}") for j, p in enumerate(C._date_parts(F.col(f"__t{i}")))]
+    staged = trimmed.select("*", *date_cols)
+    cols = []
+    for i, n in enumerate(names):
+        t = F.col(f"__t{i}")
+        if kinds[n] == "string":
+            c = t
+        elif kinds[n] == "date":
+            c = C.strict_from_trimmed(t, "date", n, [F.col(f"__d{i}_{j}") for j in range(5)])
+        else:
+            c = C.strict_from_trimmed(t, kinds[n], n)
+        cols.append(c.cast(schema[n].dataType).alias(n))
+    return staged.select(*keep, *cols)
+
+
+def parse_column(cells: DataFrame, name: str, kind: str, alias: str) -> DataFrame:
+    """The raw cell beside its strict parse, staged like ``parse_cells``."""
+    trimmed = cells.select(F.col(name), C.null_if_blank(name).alias("__t"))
+    if kind == "date":
+        trimmed = trimmed.select("*", *[p.alias(f"__d{j}") for j, p in enumerate(C._date_parts(F.col("__t")))])
+        value = C.strict_from_trimmed(F.col("__t"), "date", name, [F.col(f"__d{j}") for j in range(5)])
+    else:
+        value = C.strict_from_trimmed(F.col("__t"), kind, name)
+    dtype = {"int": T.IntegerType(), "double": T.DoubleType(), "date": T.LongType()}[kind]
+    return trimmed.select(F.col(name), value.cast(dtype).alias(alias))
 
 
 def parse_rows(cells: DataFrame) -> DataFrame:

@@ -52,8 +52,7 @@ NULL_IF_BLANK_SQL = "SELECT " + ", ".join(
 
 def parse_int(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantity of keyed rows as a strict int32."""
-    return R.require_keys(cells(spark, tables_dir)).select(
-        "Quantity", C.strict_int("Quantity").alias("quantity"))
+    return R.parse_column(R.require_keys(cells(spark, tables_dir)), "Quantity", "int", "quantity")
 
 
 PARSE_INT_SQL = (f"SELECT Quantity, {duck.int_value(duck.null_if_blank('Quantity'))} AS quantity "
@@ -62,8 +61,7 @@ PARSE_INT_SQL = (f"SELECT Quantity, {duck.int_value(duck.null_if_blank('Quantity
 
 def parse_double(spark: SparkSession, tables_dir: str) -> DataFrame:
     """UnitPrice of keyed rows as a strict double (NaN and Infinity pass)."""
-    return R.require_keys(cells(spark, tables_dir)).select(
-        "UnitPrice", C.strict_double("UnitPrice").alias("unit_price"))
+    return R.parse_column(R.require_keys(cells(spark, tables_dir)), "UnitPrice", "double", "unit_price")
 
 
 PARSE_DOUBLE_SQL = (f"SELECT UnitPrice, {duck.double_value(duck.null_if_blank('UnitPrice'))} AS unit_price "
@@ -72,8 +70,7 @@ PARSE_DOUBLE_SQL = (f"SELECT UnitPrice, {duck.double_value(duck.null_if_blank('U
 
 def parse_epoch_millis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """InvoiceDate of keyed rows as strict UTC epoch milliseconds."""
-    return R.require_keys(cells(spark, tables_dir)).select(
-        "InvoiceDate", C.strict_epoch_millis("InvoiceDate").alias("invoice_date"))
+    return R.parse_column(R.require_keys(cells(spark, tables_dir)), "InvoiceDate", "date", "invoice_date")
 
 
 PARSE_EPOCH_MILLIS_SQL = (

@@ -123,12 +123,11 @@ def replay_from_position(spark: SparkSession, tables_dir: str, savepoint_id: int
     if savepoint_id is None:
         savepoint_id = savepoints.agg(F.min("savepoint_id")).first()[0]
     positions = savepoints.where(F.col("savepoint_id") == F.lit(savepoint_id))
-    keep = L.positions_filter(positions)
     landing = new_landing(spark, "replay_from_position")
     topic = topic_table(tables_dir)
-    L.run_landing(spark, topic.read_stream(spark).where(keep), landing)
+    L.run_landing(spark, L.from_positions(topic.read_stream(spark), positions), landing)
     next_id = savepoints.agg(F.max("savepoint_id")).first()[0] + 1
-    L.end_positions(topic.read(spark).where(keep), next_id).write.mode("error").parquet(
+    L.end_positions(L.from_positions(topic.read(spark), positions), next_id).write.mode("error").parquet(
         landing.output + "-positions")
     return L.read_landed(spark, landing)
 

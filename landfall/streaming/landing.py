@@ -265,23 +265,21 @@ def read_landed_with_bucket(spark: SparkSession, landing: Landing) -> DataFrame:
 
 # ------------------------------------------------------------------ positions
 
-def positions_filter(positions: DataFrame, max_partitions: int = 100_000) -> Column:
-    """A predicate keeping messages at or after saved per-partition positions
-    (``topic, partition, next_offset``). Partitions without a position start
-    at their earliest offset. A position set is one row per topic partition, so
-    it is small; its size is checked before it is turned into an expression."""
+def from_positions(messages: DataFrame, positions: DataFrame, max_positions: int = 1_000_000) -> DataFrame:
+    """Messages at or after saved per-partition positions (``topic, partition,
+    next_offset``); partitions without a position start at their earliest
+    offset. Works on streams (a stream-static join) and on batches.
+
+    A position set holds one row per topic partition, so it is small; its size
+    is checked before it is broadcast, and every message meets at most one row.
+    """
     n = positions.count()
-    if n > max_partitions:
-        raise ValueError(f"{n} saved positions exceed the bound of {max_partitions}")
-    cond = F.lit(False)
-    known = F.lit(False)
-    for r in positions.select("topic", "partition", "next_offset").collect():
-        here = (F.col("partition") == F.lit(r["partition"]))
-        if r["topic"] is not None:
-            here = here & (F.col("topic") == F.lit(r["topic"]))
-        cond = cond | (here & (F.col("offset") >= F.lit(r["next_offset"])))
-        known = known | here
-    return cond | ~known
+    if n > max_positions:
+        raise ValueError(f"{n} saved positions exceed the bound of {max_positions}")
+    pos = (positions.select("topic", "partition", F.col("next_offset").alias("__next"))
+           .dropDuplicates(["topic", "partition"]))
+    joined = messages.join(F.broadcast(pos), ["topic", "partition"], "left")
+    return joined.where(F.col("__next").isNull() | (F.col("offset") >= F.col("__next"))).drop("__next")
 
 
 def kafka_starting_offsets(positions: DataFrame) -> str:

@@ -120,7 +120,7 @@ def test_replay_from_positions(spark, scratch, topic):
     topic.publish(messages(spark, RECORDS[:2], partition=1))
     positions = spark.createDataFrame([("t", 0, 3)], "topic string, partition int, next_offset bigint")
     landing = new_landing(scratch)
-    L.run_landing(spark, topic.read_stream(spark).where(L.positions_filter(positions)), landing)
+    L.run_landing(spark, L.from_positions(topic.read_stream(spark), positions), landing)
     got = L.read_landed(spark, landing).collect()
     assert len(got) == 2 + 2
     ends = {(r["partition"], r["next_offset"]) for r in L.end_positions(topic.read(spark), 9).collect()}

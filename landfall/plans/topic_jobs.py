@@ -18,7 +18,8 @@ from landfall.functions import cells as C
 from landfall.functions.avro_encode import avro_record
 from landfall.operators import avro_decode as D
 from landfall.operators import records as R
-from landfall.schemas import (EVENT_WIRE, RETAIL_WIRE, RETAIL_WIRE_TEXT_DATE, TYPED_ROW_NAMES)
+from landfall.schemas import (EVENT_WIRE, RETAIL_LANDED, RETAIL_WIRE, RETAIL_WIRE_TEXT_DATE,
+                              TYPED_ROW_NAMES)
 from landfall.sources.messages import MessageTable
 from landfall.sources.tables import table, table_path
 from landfall.streaming.drain import drain_to_parquet, print_to_console
@@ -79,24 +80,22 @@ def decode_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_drop_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of the well-formed payloads of the topic; malformed payloads are
-    dropped and counted."""
+    """Records of the well-formed payloads of the topic, written to a new
+    Parquet output and read back; malformed payloads are dropped and counted in
+    the same pass (the count is logged)."""
     decoded = D.decode_payloads(table(spark, tables_dir, TOPIC), RETAIL_WIRE, keep=POSITION)
     obs = Observation("dropped")
     counted = decoded.observe(obs, F.count_if(~F.col(D.VALID)).alias("malformed"))
-    return counted.where(F.col(D.VALID)).drop(D.VALID)
+    path = workspace.fresh_dir(spark, "decode_drop_malformed")
+    counted.where(F.col(D.VALID)).drop(D.VALID).write.parquet(path)
+    log.info("decode_drop_malformed: %d malformed payloads dropped", obs.get["malformed"])
+    return spark.read.parquet(path)
 
 
 def sanitize_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strictly decoded text-date records, cleaned and renamed to landed names."""
     decoded = D.decode_strict(table(spark, tables_dir, LEGACY), RETAIL_WIRE_TEXT_DATE, keep=POSITION)
-    return R.sanitize_rename(decoded, RETAIL_WIRE_TEXT_DATE,
-                             target=_landed_target(), keep=POSITION)
-
-
-def _landed_target() -> T.StructType:
-    from landfall.schemas import RETAIL_LANDED
-    return RETAIL_LANDED
+    return R.sanitize_rename(decoded, RETAIL_WIRE_TEXT_DATE, target=RETAIL_LANDED, keep=POSITION)
 
 
 def typed_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +112,6 @@ def record_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landed row encoded as a bare Avro payload of its eight fields."""
-    from landfall.schemas import RETAIL_LANDED
     rows = table(spark, tables_dir, "landed_rows")
     value = avro_record(RETAIL_LANDED)
     return rows.select("file_path", value.alias("value")).select(

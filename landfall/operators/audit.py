@@ -51,24 +51,31 @@ def _has_entries(spark: SparkSession, root: str) -> bool:
     return bool(workspace.list_names(spark, root))
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root``: ``path`` (absolute), ``file_path`` (relative to
-    the root), ``name`` and ``size``. A missing or empty root lists nothing.
+def list_files(spark: SparkSession, root: str, include_empty: bool = False,
+               name_glob: str | None = None) -> DataFrame:
+    """Files below ``root``: ``path`` (absolute), ``file_path`` (relative to the
+    root), ``name`` and ``size``. A missing or empty root lists nothing.
 
     The root is read through a glob of its entries, so an output's commit log
-    does not filter the listing.
+    does not filter the listing. Spark's scans skip zero-byte files; with
+    ``include_empty`` the file index's full listing is joined in to keep them
+    (that listing passes through the driver, so it is used only when needed).
     """
     schema = "path string, file_path string, name string, size bigint"
     if not workspace.path_exists(spark, root) or not _has_entries(spark, root):
         return spark.createDataFrame([], schema)
     prefix = _root_prefix(spark, root)
-    source = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-              .load(f"{root.rstrip('/')}/*"))
-    # The scan gives sizes but skips empty files; the file index lists them all.
-    sized = source.select(_plain_path(F.col("path")).alias("plain"), F.col("length"))
-    every = spark.createDataFrame([(p,) for p in source.inputFiles()], "path string")
-    listing = (every.withColumn("plain", _plain_path(F.col("path")))
-               .join(sized, "plain", "left"))
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if name_glob:
+        reader = reader.option("pathGlobFilter", name_glob)
+    source = reader.load(f"{root.rstrip('/')}/*")
+    sized = source.select(_plain_path(F.col("path")).alias("plain"), F.col("path"), F.col("length"))
+    if include_empty:
+        every = spark.createDataFrame([(p,) for p in source.inputFiles()], "path string")
+        listing = (every.withColumn("plain", _plain_path(F.col("path")))
+                   .join(sized.drop("path"), "plain", "left"))
+    else:
+        listing = sized
     return listing.select(
         F.col("path"),
         _relative(F.col("path"), prefix).alias("file_path"),
@@ -83,7 +90,7 @@ def finished_by_name(name: Column) -> Column:
 
 def chosen_files(spark: SparkSession, root: str) -> DataFrame:
     """Files the name-based audit reads: finished names with more than zero bytes."""
-    files = list_files(spark, root)
+    files = list_files(spark, root, name_glob=FINISHED_PREFIX + "*")
     return files.where(finished_by_name(F.col("name")) & (F.col("size") > 0))
 
 
@@ -96,15 +103,28 @@ def _count_rows(spark: SparkSession, paths: list[str], prefix: str) -> DataFrame
             .select(_relative(F.col("p"), prefix).alias("file_path"), "row_count"))
 
 
-def rows_per_file(spark: SparkSession, root: str) -> DataFrame:
+def finished_scan(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The rows of every finished file below ``root``, read straight from the
+    root: file names are filtered on ``_metadata.file_name``, which Spark applies
+    while listing, so unfinished and foreign files are never opened and no list
+    of paths passes through the driver. The explicit schema avoids inferring
+    it from an arbitrary file."""
+    return (spark.read.schema(schema).option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", FINISHED_PREFIX + "*").parquet(f"{root.rstrip('/')}/*")
+            .where(finished_by_name(F.col("_metadata.file_name"))))
+
+
+def rows_per_file(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
     """Rows in each file chosen by name; a valid file with no rows reports 0.
     A chosen file that is not valid Parquet fails the job."""
+    from landfall.schemas import RETAIL_LANDED
     chosen = chosen_files(spark, root)
-    if not workspace.path_exists(spark, root):
+    if not workspace.path_exists(spark, root) or not _has_entries(spark, root):
         return spark.createDataFrame([], FILE_COUNTS)
     prefix = _root_prefix(spark, root)
-    paths = [r["path"] for r in chosen.select("path").collect()]
-    counts = _count_rows(spark, paths, prefix)
+    scan = finished_scan(spark, root, schema or RETAIL_LANDED).select(F.col("_metadata.file_path").alias("p"))
+    counts = (scan.groupBy("p").agg(F.count(F.lit(1)).alias("row_count"))
+              .select(_relative(F.col("p"), prefix).alias("file_path"), "row_count"))
     return (chosen.select("file_path").join(counts, "file_path", "left")
             .select("file_path", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")))
 
@@ -125,14 +145,12 @@ def audit_landing(spark: SparkSession, root: str) -> DataFrame:
 
 def committed_file_scan(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The rows of every file chosen by name, with the file's path relative to the root."""
-    if not workspace.path_exists(spark, root):
-        return spark.createDataFrame([], T.StructType([T.StructField("file_path", T.StringType())] + schema.fields))
+    out = T.StructType([T.StructField("file_path", T.StringType())] + schema.fields)
+    if not workspace.path_exists(spark, root) or not _has_entries(spark, root):
+        return spark.createDataFrame([], out)
     prefix = _root_prefix(spark, root)
-    paths = [r["path"] for r in chosen_files(spark, root).select("path").collect()]
-    if not paths:
-        return spark.createDataFrame([], T.StructType([T.StructField("file_path", T.StringType())] + schema.fields))
-    scan = spark.read.schema(schema).parquet(*paths)
-    return scan.select(_relative(F.col("_metadata.file_path"), prefix).alias("file_path"), *schema.fieldNames())
+    return finished_scan(spark, root, schema).select(
+        _relative(F.col("_metadata.file_path"), prefix).alias("file_path"), *schema.fieldNames())
 
 
 def rows_per_bucket(per_file: DataFrame) -> DataFrame:
@@ -200,7 +218,7 @@ def orphan_files(spark: SparkSession, root: str) -> DataFrame:
     counts and a commit-based reader ignores. ``kind`` is ``parquet``,
     ``zero_bytes`` or ``garbage`` (no Parquet magic); ``row_count`` counts the
     rows of parquet orphans (0 for the others)."""
-    files = list_files(spark, root).where(finished_by_name(F.col("name")))
+    files = list_files(spark, root, include_empty=True).where(finished_by_name(F.col("name")))
     logged = commit_log(spark, root).select("file_path")
     orphans = files.join(logged, "file_path", "left_anti")
     candidates = [r["path"] for r in orphans.where(F.col("size") >= 12).select("path").collect()]

@@ -20,6 +20,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from landfall import workspace
 from landfall.schemas import MESSAGES
 
+# Files per micro-batch of a file-table stream unless told otherwise: an
+# availableNow drain of a large backlog then commits in bounded batches, so a
+# failure repeats at most one batch.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
 
 @dataclass
 class MessageTable:
@@ -62,9 +67,8 @@ class MessageTable:
             if max_per_trigger:
                 reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
             return reader.load().withColumnRenamed("timestamp", "ts")
-        reader = spark.readStream.schema(MESSAGES)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        reader = spark.readStream.schema(MESSAGES).option(
+            "maxFilesPerTrigger", str(max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER))
         return reader.parquet(stream_path(spark, self.location))
 
     def publish(self, messages: DataFrame, *, max_records_per_file: int | None = None,

@@ -20,7 +20,7 @@ from landfall.operators.avro_decode import decode_strict as decode_strict_payloa
 from landfall.plans import duck
 from landfall.schemas import CSV_COLUMNS, RETAIL_WIRE
 from landfall.sources.messages import MessageTable
-from landfall.sources.tables import table, table_path
+from landfall.sources.tables import spread, table, table_path
 from landfall.streaming import landing as L
 
 log = logging.getLogger(__name__)
@@ -30,7 +30,7 @@ PROGRESS_EVERY = 50_000
 
 
 def cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, CELLS).select(*CSV_COLUMNS)
+    return spread(spark, table(spark, tables_dir, CELLS).select(*CSV_COLUMNS))
 
 
 def require_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

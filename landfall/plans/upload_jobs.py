@@ -12,7 +12,7 @@ from landfall.operators import records as R
 from landfall.plans.cell_jobs import PROGRESS_EVERY, publish_with_count
 from landfall.sources import csv_uploads as U
 from landfall.sources.messages import MessageTable
-from landfall.sources.tables import table
+from landfall.sources.tables import spread, table
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +20,7 @@ UPLOADS = "csv_uploads"
 
 
 def uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, UPLOADS).select("upload_id", "file_name", "content")
+    return spread(spark, table(spark, tables_dir, UPLOADS).select("upload_id", "file_name", "content"), "upload_id")
 
 
 def report_rejections(parsed: DataFrame, reason_col: str = "csv_reason") -> list[tuple]:
@@ -71,8 +71,8 @@ def load_csv_files(spark: SparkSession, uploads_df: DataFrame, target: MessageTa
     came from; other files publish nothing and are reported with the reason.
     Progress is logged every ``progress_every`` messages and the count per file
     at the end. Returns the number of messages written."""
-    parsed = U.parse_uploads(uploads_df).cache()
-    report_rejections(parsed.withColumn("load_reason", U.load_reason(parsed)), "load_reason")
+    parsed = U.with_load_reason(U.parse_uploads(uploads_df)).cache()
+    report_rejections(parsed, "load_reason")
     kept = R.require_keys(U.loadable_cells(parsed))
     messages = R.to_messages(R.parse_cells(kept, keep=["upload_id"]), extra=["upload_id"])
     published = publish_with_count(spark, messages, target, progress_every, extra=["upload_id"])

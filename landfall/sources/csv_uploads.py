@@ -162,7 +162,14 @@ def good_kept_cells(parsed: DataFrame, columns=CSV_COLUMNS) -> DataFrame:
     return recs.where(good).select("upload_id", *[cell(F.col("r"), c).alias(c) for c in columns])
 
 
+def with_load_reason(parsed: DataFrame) -> DataFrame:
+    """The parsed uploads with their ``load_reason`` column (null: loads)."""
+    return parsed.withColumn("load_reason", load_reason(parsed))
+
+
 def loadable_cells(parsed: DataFrame, columns=CSV_COLUMNS) -> DataFrame:
     """Cells of every record of the files that load fully (valid CSV and no bad
-    kept cell); the key check and strict parse follow in the load."""
-    return scan_rows(parsed.where(load_reason(parsed).isNull()), columns)
+    kept cell); the key check and strict parse follow in the load. Uses the
+    ``load_reason`` column when the caller has computed it already."""
+    reason = F.col("load_reason") if "load_reason" in parsed.columns else load_reason(parsed)
+    return scan_rows(parsed.where(reason.isNull()), columns)

@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from landfall import workspace
+from landfall.plans import duck
 from landfall.schemas import RETAIL_WIRE, RETAIL_WIRE_TEXT_DATE
 from landfall.sources.messages import MessageTable
 from landfall.sources.tables import table_path
@@ -187,3 +188,10 @@ def land_events_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
                         names={f.name: f.name for f in EVENT_WIRE.fields})
     L.run_landing(spark, topic.read_stream(spark), landing)
     return L.read_landed(spark, landing)
+
+
+LAND_EVENTS_MESSAGES_SQL = (
+    "SELECT event_id, (epoch_us(ts) - ((epoch_us(ts) % 1000) + 1000) % 1000) // 1000 AS ts, user_id, "
+    f"{duck.null_if_blank('event_type')} AS event_type, "
+    "CASE WHEN isfinite(value) THEN value END AS value, "
+    f"{duck.null_if_blank('props')} AS props FROM events")

@@ -18,6 +18,7 @@ CASES = [
     (topic_jobs, "message_scan"), (topic_jobs, "payload_length"), (topic_jobs, "message_publish"),
     (topic_jobs, "message_key_skew"), (topic_jobs, "duplicate_resend_report"),
     (topic_jobs, "backlog_since_savepoint"), (landing_jobs, "fixed_bucket_sink"),
+    (landing_jobs, "land_events_messages"),
 ]
 
 

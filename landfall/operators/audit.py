@@ -2,7 +2,7 @@
 
 Two views of which files hold landed rows:
 
-* by name, as the original audit does: every file below the root whose name
+* by name: every file below the root whose name
   starts with ``part-``, does not contain ``.inprogress`` and is not empty,
   whether or not any commit recorded it;
 * by commit record: only the files that the output's commit log

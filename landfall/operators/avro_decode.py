@@ -13,7 +13,7 @@ A payload is malformed - and its ``__valid`` flag false - when the binary
 decoder would fail on it: a null or empty payload, a union index other than 0
 or 1, an int varint longer than 5 bytes or a long longer than 10, a negative
 string length, or fewer bytes than the fields need. Trailing bytes are ignored.
-A 5-byte int keeps its low 32 bits, as the reference decoder does.
+A 5-byte int keeps its low 32 bits, as Avro's binary decoder does.
 """
 
 from __future__ import annotations

@@ -196,7 +196,7 @@ def message_key_skew(spark: SparkSession, tables_dir: str, top: int = 10, shards
     ranked = (local.withColumn("rank", F.row_number().over(Window.partitionBy("partition").orderBy(*order)))
               .where(F.col("rank") <= top))
     totals = msgs.groupBy("partition").agg(F.count(F.lit(1)).alias("total"))
-    return (ranked.join(F.broadcast(totals), "partition")
+    return (ranked.join(totals, "partition")
             .select("partition", F.col("rank").cast("int").alias("rank"), "key", "messages",
                     (F.col("messages") / F.col("total")).alias("share")))
 

@@ -1,6 +1,6 @@
 """Message tables: where keyed messages are published and read from.
 
-Two transports share one contract - columns ``key binary, value binary`` and,
+Two transports share one layout - columns ``key binary, value binary`` and,
 where known, ``topic``, ``partition``, ``offset`` and ``ts``:
 
 * ``files``: a message table kept as Parquet files in a directory. Publishing
@@ -73,7 +73,7 @@ class MessageTable:
 
     def publish(self, messages: DataFrame, *, max_records_per_file: int | None = None,
                 extra: list[str] | None = None) -> None:
-        """Append messages. Missing contract columns are filled with nulls and
+        """Append messages. Missing message-table columns are filled with nulls and
         ``extra`` columns (such as the upload a message came from) are kept; the
         write is append-only and a failed write fails the job."""
         if self.transport == "kafka":

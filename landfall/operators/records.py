@@ -101,11 +101,13 @@ def to_messages(records: DataFrame, schema: T.StructType = RETAIL_WIRE,
                 key=None, extra: list[str] | None = None) -> DataFrame:
     """Keyed messages ``(key binary, value binary)`` from typed records; the key
     is UTF-8 text, the value the bare Avro datum of ``schema``."""
+    from landfall.functions import native_avro
     key = message_key() if key is None else key
+    native = native_avro.available(records.sparkSession)
     return records.select(
         *(extra or []),
         F.encode(key, "UTF-8").alias("key"),
-        avro_record(schema).alias("value"),
+        avro_record(schema, native=native).alias("value"),
     )
 
 

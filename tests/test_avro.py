@@ -185,3 +185,14 @@ def test_int_edges_round_trip(spark, n):
     payload = bytes(df.select(avro_record(RETAIL_WIRE)).first()[0])
     assert payload == ref_encode(rec)
     assert ref_decode(payload)[3] == n
+
+
+def test_native_avro_detection_and_opt_out(spark):
+    from landfall.functions import native_avro
+    detected = native_avro.available(spark)
+    assert isinstance(detected, bool)
+    spark.conf.set(native_avro.SETTING, "false")
+    try:
+        assert native_avro.available(spark) is False
+    finally:
+        spark.conf.unset(native_avro.SETTING)

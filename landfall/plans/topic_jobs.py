@@ -302,3 +302,27 @@ def events_to_messages(spark: SparkSession, tables_dir: str, partitions: int = 4
         F.col("event_id").alias("offset"),
         F.encode(F.col("user_id").cast("string"), "UTF-8").alias("key"),
         value.alias("value"))
+
+
+def delivery_delay_profile(spark: SparkSession, tables_dir: str, late_after_hours: int = 24,
+                           accuracy: int = 10_000) -> DataFrame:
+    """Per partition, how long after its invoice date each invoice line reached
+    the topic: the figure an event-time consumer needs to choose a watermark.
+
+    Well-formed payloads with an invoice date are decoded; the delay is the
+    message time minus the invoice date. Reports the number of dated lines,
+    approximate median and 99th-percentile delay and the exact maximum (in
+    minutes), and how many lines arrived more than ``late_after_hours`` late.
+    One aggregation with map-side partial aggregation and mergeable quantiles.
+    """
+    decoded = D.decode_lenient(table(spark, tables_dir, TOPIC).select("partition", "ts", "value"),
+                               RETAIL_WIRE, keep=["partition", "ts"])
+    delay = ((F.unix_millis(F.col("ts")) - F.col("InvoiceDate")) / F.lit(60_000)).alias("delay")
+    dated = decoded.where(F.col("InvoiceDate").isNotNull()).select("partition", delay)
+    q = F.percentile_approx("delay", [0.5, 0.99], accuracy)
+    return (dated.groupBy("partition")
+            .agg(F.count(F.lit(1)).alias("dated_lines"), q.alias("q"), F.max("delay").alias("max_delay_minutes"),
+                 F.count_if(F.col("delay") > F.lit(late_after_hours * 60)).alias("late_lines"))
+            .select("partition", "dated_lines", F.col("q")[0].alias("p50_delay_minutes"),
+                    F.col("q")[1].alias("p99_delay_minutes"), "max_delay_minutes", "late_lines",
+                    (F.col("late_lines") / F.col("dated_lines")).alias("late_share")))

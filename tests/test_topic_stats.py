@@ -99,3 +99,26 @@ def test_distinct_keys_within_five_percent(spark, topic_dir):
     for r in TJ.distinct_keys_estimate(spark, base).collect():
         exact = len({x[3] for x in rows if x[1] == r["partition"] and x[3] is not None})
         assert abs(r["distinct_keys"] - exact) <= 0.05 * exact
+
+
+def test_delivery_delay_profile(spark, scratch):
+    from landfall.functions.avro_encode import avro_record
+    from landfall.schemas import RETAIL_WIRE
+    t0 = dt.datetime(2024, 1, 2)
+    t0_ms = int(t0.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    # Made-up invoice lines: delays of 0..199 minutes, two lines two days late, one undated line.
+    delays = list(range(200)) + [2 * 24 * 60, 3 * 24 * 60]
+    recs = [("1", "A", None, 1, t0_ms - d * 60_000, 1.0, None, None) for d in delays] + \
+           [("2", "B", None, 1, None, 1.0, None, None)]
+    payloads = [bytes(r[0]) for r in spark.createDataFrame(recs, RETAIL_WIRE).select(avro_record(RETAIL_WIRE)).collect()]
+    rows = [("t", 0, i, b"k", p, t0) for i, p in enumerate(payloads)] + [("t", 0, 999, b"k", b"", t0)]
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    try:
+        spark.createDataFrame(rows, "topic string, partition int, offset bigint, key binary, value binary, ts timestamp") \
+            .write.parquet(f"{scratch}/topic_messages.parquet")
+        r = TJ.delivery_delay_profile(spark, scratch).first()
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
+    assert r["dated_lines"] == 202 and r["late_lines"] == 2
+    assert r["max_delay_minutes"] == 3 * 24 * 60
+    assert abs(r["p50_delay_minutes"] - 100) <= 3

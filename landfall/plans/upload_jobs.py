@@ -23,22 +23,24 @@ def uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(spark, table(spark, tables_dir, UPLOADS).select("upload_id", "file_name", "content"), "upload_id")
 
 
-def report_rejections(parsed: DataFrame, reason_col: str = "csv_reason") -> list[tuple]:
-    """Log each rejected file with its reason and return them (one row per
-    rejected file, so this is small)."""
-    rejected = [(r["upload_id"], r["file_name"], r["reason"]) for r in
-                parsed.where(F.col(reason_col).isNotNull())
-                .select("upload_id", "file_name", F.col(reason_col).alias("reason")).collect()]
-    for upload_id, name, reason in rejected:
-        log.warning("rejected upload %s (%s): %s", upload_id, name, reason)
-    return rejected
+def report_rejections(spark: SparkSession, parsed: DataFrame, reason_col: str = "csv_reason") -> str:
+    """Write every rejected file with its reason to a report table, log each
+    one, and return the table's path. Rows are streamed to the log one
+    partition at a time, never gathered on the driver."""
+    report = (parsed.where(F.col(reason_col).isNotNull())
+              .select("upload_id", "file_name", F.col(reason_col).alias("reason")))
+    path = workspace.fresh_dir(spark, "rejected_uploads")
+    report.write.parquet(path)
+    for r in spark.read.parquet(path).toLocalIterator():
+        log.warning("rejected upload %s (%s): %s", r["upload_id"], r["file_name"], r["reason"])
+    return path
 
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows of every uploaded file that is valid CSV, cells picked by
     header name; rejected files are reported with their reason."""
     parsed = U.parse_uploads(uploads(spark, tables_dir)).cache()
-    report_rejections(parsed)
+    report_rejections(spark, parsed)
     return U.scan_rows(parsed)
 
 
@@ -72,12 +74,12 @@ def load_csv_files(spark: SparkSession, uploads_df: DataFrame, target: MessageTa
     Progress is logged every ``progress_every`` messages and the count per file
     at the end. Returns the number of messages written."""
     parsed = U.with_load_reason(U.parse_uploads(uploads_df)).cache()
-    report_rejections(parsed, "load_reason")
+    report_rejections(spark, parsed, "load_reason")
     kept = R.require_keys(U.loadable_cells(parsed))
     messages = R.to_messages(R.parse_cells(kept, keep=["upload_id"]), extra=["upload_id"])
     published = publish_with_count(spark, messages, target, progress_every, extra=["upload_id"])
     if target.transport == "files":
-        for r in spark.read.parquet(target.location).groupBy("upload_id").count().collect():
+        for r in spark.read.parquet(target.location).groupBy("upload_id").count().toLocalIterator():
             log.info("upload %s: %d messages published", r["upload_id"], r["count"])
     return published
 

@@ -123,7 +123,9 @@ def decode_arrow(values: pa.Array, kinds: list[str]):
         ok &= (branch == 0) | (branch == 1)
         present = ok & (branch == 1)
         if kind == "string":
-            length = _zigzag32(_read_varint(data, pos, end, present & ok, 5)).astype(np.int64)
+            read_ok = present & ok
+            length = _zigzag32(_read_varint(data, pos, end, read_ok, 5)).astype(np.int64)
+            ok &= ~present | read_ok
             ok &= ~present | ((length >= 0) & (pos + np.maximum(length, 0) <= end))
             present &= ok
             length = np.where(present, length, 0)
@@ -131,7 +133,9 @@ def decode_arrow(values: pa.Array, kinds: list[str]):
             pos += length
             fields.append(("string", start, length, present))
         elif kind in ("int", "long"):
-            acc = _read_varint(data, pos, end, present & ok, 5 if kind == "int" else 10)
+            read_ok = present & ok
+            acc = _read_varint(data, pos, end, read_ok, 5 if kind == "int" else 10)
+            ok &= ~present | read_ok
             present &= ok
             fields.append((kind, _zigzag32(acc) if kind == "int" else _zigzag64(acc), present))
         elif kind in ("double", "float"):
@@ -244,3 +248,8 @@ def decode_strict(df: DataFrame, schema: T.StructType, value_col: str = "value",
 
 def is_malformed() -> Column:
     return ~F.col(VALID)
+
+
+def native_avro_available(spark) -> bool:
+    from landfall.functions import native_avro
+    return native_avro.available(spark)

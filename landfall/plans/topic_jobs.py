@@ -113,7 +113,7 @@ def record_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landed row encoded as a bare Avro payload of its eight fields."""
     rows = table(spark, tables_dir, "landed_rows")
-    value = avro_record(RETAIL_LANDED)
+    value = avro_record(RETAIL_LANDED, native=D.native_avro_available(spark))
     return rows.select("file_path", value.alias("value")).select(
         "file_path", "value", F.octet_length("value").alias("payload_bytes"))
 
@@ -280,23 +280,23 @@ GROUP BY s.savepoint_id, s.partition, s.next_offset, s.topic, s.taken_at
 
 # ------------------------------------------------------------------ a second schema
 
-def epoch_millis_of(ts: str, dtype: T.DataType):
-    """Epoch milliseconds of a timestamp column, truncated toward minus infinity
-    in exact integer arithmetic. A timestamp without zone is read as UTC wall time."""
+def epoch_millis_sql(ts: str, dtype: T.DataType) -> str:
+    """SQL text of the epoch milliseconds of a timestamp column, truncated
+    toward minus infinity in exact integer arithmetic. A timestamp without zone
+    is read as UTC wall time."""
     if isinstance(dtype, T.TimestampNTZType):
         micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{ts}`)"
     else:
         micros = f"unix_micros(`{ts}`)"
-    return F.expr(f"({micros} - pmod({micros}, 1000)) div 1000")
+    return f"(({micros} - pmod({micros}, 1000)) div 1000)"
 
 
 def events_to_messages(spark: SparkSession, tables_dir: str, partitions: int = 4) -> DataFrame:
     """Event rows as keyed Avro messages of the event schema, with partition
     (user id modulo ``partitions``, 0 for no user) and offset (the event id)."""
     events = table(spark, tables_dir, "events")
-    ts_type = events.schema["ts"].dataType
-    ms = epoch_millis_of("ts", ts_type).cast("long")
-    value = avro_record(EVENT_WIRE, {"ts": ms})
+    ms = epoch_millis_sql("ts", events.schema["ts"].dataType)
+    value = avro_record(EVENT_WIRE, {"ts": ms}, native=D.native_avro_available(spark))
     return events.select(
         F.coalesce(F.pmod(F.col("user_id"), F.lit(partitions)), F.lit(0)).cast("int").alias("partition"),
         F.col("event_id").alias("offset"),

@@ -196,3 +196,17 @@ def test_native_avro_detection_and_opt_out(spark):
         assert native_avro.available(spark) is False
     finally:
         spark.conf.unset(native_avro.SETTING)
+
+
+@pytest.mark.parametrize("hex_payload", [
+    "0000000000000002",          # string length cut off
+    "0000000200",                # an int present, then too few bytes for the remaining fields
+    "00000002ff",                # int varint cut off
+    "0000000002ffff",            # long varint cut off
+    "00000000000202ff",          # double cut off
+])
+def test_truncated_values_are_malformed(spark, hex_payload):
+    df = spark.createDataFrame([(bytes.fromhex(hex_payload),)], "value binary")
+    row = decode_payloads(df, RETAIL_WIRE, keep=[]).first()
+    assert row[VALID] is False
+    assert ref_decode(bytes.fromhex(hex_payload)) is None

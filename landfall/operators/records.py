@@ -102,13 +102,14 @@ def to_messages(records: DataFrame, schema: T.StructType = RETAIL_WIRE,
     """Keyed messages ``(key binary, value binary)`` from typed records; the key
     is UTF-8 text, the value the bare Avro datum of ``schema``."""
     from landfall.functions import native_avro
+    from landfall.functions.avro_encode import with_avro_value
     key = message_key() if key is None else key
-    native = native_avro.available(records.sparkSession)
-    return records.select(
-        *(extra or []),
-        F.encode(key, "UTF-8").alias("key"),
-        avro_record(schema, native=native).alias("value"),
-    )
+    extra = list(extra or [])
+    if native_avro.available(records.sparkSession):
+        return records.select(*extra, F.encode(key, "UTF-8").alias("key"),
+                              avro_record(schema, native=True).alias("value"))
+    keyed = records.select(*extra, F.encode(key, "UTF-8").alias("key"), *schema.fieldNames())
+    return with_avro_value(keyed, schema, keep=extra + ["key"])
 
 
 def publishable_messages(cells: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from landfall import workspace
 from landfall.functions import cells as C
-from landfall.functions.avro_encode import avro_record
+from landfall.functions.avro_encode import avro_record, with_avro_value
 from landfall.operators import avro_decode as D
 from landfall.operators import records as R
 from landfall.schemas import (EVENT_WIRE, RETAIL_LANDED, RETAIL_WIRE, RETAIL_WIRE_TEXT_DATE,
@@ -113,9 +113,11 @@ def record_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landed row encoded as a bare Avro payload of its eight fields."""
     rows = table(spark, tables_dir, "landed_rows")
-    value = avro_record(RETAIL_LANDED, native=D.native_avro_available(spark))
-    return rows.select("file_path", value.alias("value")).select(
-        "file_path", "value", F.octet_length("value").alias("payload_bytes"))
+    if D.native_avro_available(spark):
+        encoded = rows.select("file_path", avro_record(RETAIL_LANDED, native=True).alias("value"))
+    else:
+        encoded = with_avro_value(rows, RETAIL_LANDED, keep=["file_path"])
+    return encoded.select("file_path", "value", F.octet_length("value").alias("payload_bytes"))
 
 
 # ------------------------------------------------------------------ debug views
@@ -296,12 +298,15 @@ def events_to_messages(spark: SparkSession, tables_dir: str, partitions: int = 4
     (user id modulo ``partitions``, 0 for no user) and offset (the event id)."""
     events = table(spark, tables_dir, "events")
     ms = epoch_millis_sql("ts", events.schema["ts"].dataType)
-    value = avro_record(EVENT_WIRE, {"ts": ms}, native=D.native_avro_available(spark))
-    return events.select(
+    positioned = events.select(
         F.coalesce(F.pmod(F.col("user_id"), F.lit(partitions)), F.lit(0)).cast("int").alias("partition"),
         F.col("event_id").alias("offset"),
         F.encode(F.col("user_id").cast("string"), "UTF-8").alias("key"),
-        value.alias("value"))
+        *events.columns)
+    keep = ["partition", "offset", "key"]
+    if D.native_avro_available(spark):
+        return positioned.select(*keep, avro_record(EVENT_WIRE, {"ts": ms}, native=True).alias("value"))
+    return with_avro_value(positioned, EVENT_WIRE, keep=keep, sources={"ts": ms})
 
 
 def delivery_delay_profile(spark: SparkSession, tables_dir: str, late_after_hours: int = 24,

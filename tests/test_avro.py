@@ -210,3 +210,13 @@ def test_truncated_values_are_malformed(spark, hex_payload):
     row = decode_payloads(df, RETAIL_WIRE, keep=[]).first()
     assert row[VALID] is False
     assert ref_decode(bytes.fromhex(hex_payload)) is None
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(record, min_size=1, max_size=40))
+def test_staged_encoder_matches_reference(spark, records):
+    from landfall.functions.avro_encode import with_avro_value
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(records)],
+                               "i int, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RETAIL_WIRE.fields))
+    got = {r["i"]: bytes(r["value"]) for r in with_avro_value(df, RETAIL_WIRE, keep=["i"]).collect()}
+    assert [got[i] for i in range(len(records))] == [ref_encode(r) for r in records]

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
 from landfall.functions import cells as C
-from landfall.functions.avro_encode import avro_record
-from landfall.schemas import LANDED_NAMES, RETAIL_WIRE, TYPED_ROW_NAMES
+from landfall.functions import native_avro
+from landfall.functions.avro_encode import avro_record, with_avro_value
+from landfall.schemas import LANDED_NAMES, RETAIL_TYPED_ROW, RETAIL_WIRE, TYPED_ROW_NAMES
 
 KEY_COLUMNS = ("InvoiceNo", "StockCode")
 
@@ -101,8 +102,6 @@ def to_messages(records: DataFrame, schema: T.StructType = RETAIL_WIRE,
                 key=None, extra: list[str] | None = None) -> DataFrame:
     """Keyed messages ``(key binary, value binary)`` from typed records; the key
     is UTF-8 text, the value the bare Avro datum of ``schema``."""
-    from landfall.functions import native_avro
-    from landfall.functions.avro_encode import with_avro_value
     key = message_key() if key is None else key
     extra = list(extra or [])
     if native_avro.available(records.sparkSession):
@@ -159,7 +158,6 @@ def typed_projection(records: DataFrame, names: dict | None = None,
     Strings are taken as they are; a number of the target type is kept, an int
     widens to long and a float to double, and any other type gives null.
     """
-    from landfall.schemas import RETAIL_TYPED_ROW
     names = names or TYPED_ROW_NAMES
     target = target or RETAIL_TYPED_ROW
     by_target = {v: k for k, v in names.items()}
@@ -179,6 +177,7 @@ def typed_projection(records: DataFrame, names: dict | None = None,
     return records.select(*cols)
 
 
-def summary_line(df: DataFrame, invoice="InvoiceNo", stock="StockCode", quantity="Quantity",
+def summary_line(invoice="InvoiceNo", stock="StockCode", quantity="Quantity",
                  customer="CustomerID", country="Country"):
+    """The one-line summary of a decoded record, by wire names."""
     return C.record_summary(invoice, stock, quantity, customer, country)

@@ -107,7 +107,7 @@ def typed_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
 def record_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary line per strictly decoded text-date record."""
     decoded = D.decode_strict(table(spark, tables_dir, LEGACY), RETAIL_WIRE_TEXT_DATE, keep=POSITION)
-    return decoded.select(*POSITION, R.summary_line(decoded).alias("line"))
+    return decoded.select(*POSITION, R.summary_line().alias("line"))
 
 
 def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ INSPECT_PAYLOAD_SIZES_SQL = ("SELECT partition, \"offset\", 'len=' || CAST(octet
 def inspect_decoded_records(spark: SparkSession, tables_dir: str, num_rows: int = 20) -> DataFrame:
     """Debug view: each payload decoded strictly and printed as a summary line."""
     decoded = D.decode_strict(_stream(spark, tables_dir, TOPIC), RETAIL_WIRE, keep=POSITION)
-    view = decoded.select(*POSITION, R.summary_line(decoded).alias("line"))
+    view = decoded.select(*POSITION, R.summary_line().alias("line"))
     return _with_console(spark, view, "inspect_decoded_records", num_rows)
 
 

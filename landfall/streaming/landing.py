@@ -130,7 +130,17 @@ def land_records(messages: DataFrame, landing: Landing,
         out = sanitize_rename(kept, landing.schema, names=landing.names, keep=[BUCKET])
     else:
         out = kept.select(*[F.col(f.name) for f in landing.schema.fields], F.col(BUCKET))
-    return out.drop(BUCKET) if landing.directory is not None else out
+    if landing.directory is not None:
+        return out.drop(BUCKET)
+    if landing.bucket is not None:
+        # Buckets taken from the data: a backfill spans thousands of hours, a
+        # live batch a few hot ones. Range-partitioning on (bucket, row hash)
+        # gives each task a contiguous slice, so a batch writes about
+        # tasks + buckets files instead of tasks x buckets, and a hot bucket is
+        # still split over many tasks by the hash.
+        row_hash = F.xxhash64(*[c for c in out.columns if c != BUCKET])
+        out = out.repartitionByRange(F.col(BUCKET), row_hash)
+    return out
 
 
 def _sink_log_batches(spark: SparkSession, output: str) -> list[str]:

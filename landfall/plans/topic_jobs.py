@@ -213,11 +213,31 @@ FROM r JOIN t USING (partition) WHERE r.rank <= 10
 """
 
 
-def duplicate_resend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def duplicate_resend_report(spark: SparkSession, tables_dir: str,
+                            max_candidates: int = 5_000_000) -> DataFrame:
     """Groups of identical key and payload within a partition that were sent
-    more than once, with their copies and first and last offsets."""
-    msgs = table(spark, tables_dir, TOPIC).where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    return (msgs.groupBy("partition", "key", "value")
+    more than once, with their copies and first and last offsets.
+
+    Exact, in two phases so that payload bytes are not shuffled for the many
+    messages sent once: (1) count messages per (partition, key, payload hash,
+    payload length) - a narrow shuffle - and keep the groups seen at least
+    twice; (2) group only the messages of those candidate groups on the exact
+    bytes, which also separates any payloads that merely share a hash. The
+    candidate groups are broadcast only after their number is checked; beyond
+    the bound, every message is grouped on its exact bytes directly.
+    """
+    msgs = (table(spark, tables_dir, TOPIC)
+            .where(F.col("key").isNotNull() & F.col("value").isNotNull())
+            .select("partition", "key", "value", "offset"))
+    sig = ["partition", "key", "__h", "__n"]
+    signed = msgs.withColumn("__h", F.xxhash64("value")).withColumn("__n", F.octet_length("value"))
+    candidates = (signed.groupBy(*sig).agg(F.count(F.lit(1)).alias("__c"))
+                  .where(F.col("__c") >= 2).select(*sig).cache())
+    if candidates.count() <= max_candidates:
+        narrowed = signed.join(F.broadcast(candidates), sig, "left_semi").drop("__h", "__n")
+    else:
+        narrowed = msgs
+    return (narrowed.groupBy("partition", "key", "value")
             .agg(F.count(F.lit(1)).alias("copies"), F.min("offset").alias("first_offset"),
                  F.max("offset").alias("last_offset"))
             .where(F.col("copies") >= 2)

@@ -122,3 +122,11 @@ def test_delivery_delay_profile(spark, scratch):
     assert r["dated_lines"] == 202 and r["late_lines"] == 2
     assert r["max_delay_minutes"] == 3 * 24 * 60
     assert abs(r["p50_delay_minutes"] - 100) <= 3
+
+
+def test_duplicates_fallback_agrees(spark, topic_dir):
+    base, _, _ = topic_dir
+    def norm(df):
+        return sorted(tuple(bytes(v) if isinstance(v, (bytes, bytearray)) else v for v in r) for r in df.collect())
+    assert norm(TJ.duplicate_resend_report(spark, base)) == \
+        norm(TJ.duplicate_resend_report(spark, base, max_candidates=0))

@@ -130,12 +130,21 @@ def validate(parsed: DataFrame) -> DataFrame:
         reason.alias("reason"))
 
 
+def _records_of(parsed: DataFrame, reason: Column, columns=CSV_COLUMNS) -> DataFrame:
+    """The records of the files whose ``reason`` is null, exploded.
+
+    The files are chosen inside the generator (the records of a rejected file
+    become null, which explodes to nothing) rather than by a filter: a filter
+    would be pushed below the projection that splits the file and would inline
+    that splitting into every per-record check."""
+    return parsed.select("upload_id", *[f"__pos_{c}" for c in columns],
+                         F.posexplode(F.when(reason.isNull(), F.col("records"))).alias("record_no", "r"))
+
+
 def scan_rows(parsed: DataFrame, columns=CSV_COLUMNS) -> DataFrame:
     """One row per data record of every file that is valid CSV, with the
     upload id and the wanted cells by name (spaces kept, empty as null)."""
-    ok = parsed.where(F.col("csv_reason").isNull())
-    rows = ok.select("upload_id", *[f"__pos_{c}" for c in columns],
-                     F.posexplode("records").alias("record_no", "r"))
+    rows = _records_of(parsed, F.col("csv_reason"), columns)
     return rows.select("upload_id", *[cell(F.col("r"), c).alias(c) for c in columns])
 
 
@@ -172,4 +181,5 @@ def loadable_cells(parsed: DataFrame, columns=CSV_COLUMNS) -> DataFrame:
     kept cell); the key check and strict parse follow in the load. Uses the
     ``load_reason`` column when the caller has computed it already."""
     reason = F.col("load_reason") if "load_reason" in parsed.columns else load_reason(parsed)
-    return scan_rows(parsed.where(reason.isNull()), columns)
+    rows = _records_of(parsed, reason, columns)
+    return rows.select("upload_id", *[cell(F.col("r"), c).alias(c) for c in columns])

@@ -62,3 +62,13 @@ def test_load_and_landing_ignore_zone_and_ansi(spark, zone, ansi):
     assert base[0][4] == 1291191960000
     assert sorted((r["invoiceNo"], r["quantity"], r["invoiceDate"]) for r in decoded) == \
         [("1", 6, 1291191960000), ("C2", -1, 1298880000000)]
+
+
+def test_csv_split_runs_once_per_file(spark, tables_root):
+    from landfall.sources import csv_uploads as U
+    uploads = spark.read.parquet(f"{tables_root}/sf0.001/csv_uploads.parquet")
+    parsed = U.parse_uploads(uploads.select("upload_id", "file_name", "content"))
+    for df in (U.scan_rows(parsed), U.loadable_cells(parsed)):
+        for line in plan(df).split("\n"):
+            if "Filter" in line:
+                assert "regexp_extract_all" not in line

@@ -19,6 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from landfall.llm.words import pieces as slices
 
@@ -206,7 +207,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", t
                     [*(batch.column(i).slice(at, len(texts)) for i in range(batch.num_columns - 1)), ids],
                     names=[*batch.schema.names[:-1], to])
 
-    schema = docs.select(*kept).schema.add(to, "array<int>")
+    schema = docs.select(*kept).schema.add(to, T.ArrayType(T.IntegerType()))
     return docs.select(*kept, F.col(text_col).cast("string").alias("_text")).mapInArrow(encode, schema)
 
 

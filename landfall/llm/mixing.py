@@ -167,6 +167,8 @@ def fit_rates(members: DataFrame, weights: Mapping[str, float], domains: list[st
         new_error = np.abs((target - then) / unit).max()
         if new_error < error:
             steps.append(step.tolist())
+            if new_error > 0.98 * error:  # the bounds of the rates leave no more to gain
+                break
             now, bend, error, size = then, new_bend, new_error, min(1.0, 2 * size)
         else:
             size /= 4

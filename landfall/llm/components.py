@@ -13,31 +13,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     named by its smallest node. Edges may repeat, point either way or join a node
     to itself. Null ends are ignored.
 
-    Each round orders the nodes at random and lets every node join its first
-    neighbour. That merges a constant share of the nodes, so long chains also end
-    after a logarithmic number of rounds. Only one boolean per round reaches the
+    The nodes have a fixed random order, and in each round every node joins its first
+    neighbour. The neighbours of one node so meet after two rounds, and long chains
+    end after a logarithmic number of rounds. Only one boolean per round reaches the
     driver, and a node with very many edges is combined before the shuffle."""
     left = saved(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                  .where("a IS NOT NULL AND b IS NOT NULL").distinct())
-    steps = []
-    while not steps or not left.where("a <> b").isEmpty():
-        seed = F.lit(len(steps))
-        place = lambda c: F.struct(F.xxhash64(c, seed).alias("h"), F.col(c).alias("n"))
+    place = lambda c: F.struct(F.xxhash64(c).alias("h"), F.col(c).alias("n"))
+    roots, rounds = None, 0
+    while roots is None or not left.isEmpty():
         both = left.select("a", "b").union(left.select("b", "a"))
         step = saved(both.groupBy(F.col("a").alias("node"))
                      .agg(F.least(F.min(place("b")), F.min(place("a")))["n"].alias("parent")))
-        steps.append(step)
         of = lambda c: step.select(F.col("node").alias(c), F.col("parent").alias(f"{c}_parent"))
         left = saved(left.where("a <> b").join(of("a"), "a").join(of("b"), "b")
                      .select(F.least("a_parent", "b_parent").alias("a"),
                              F.greatest("a_parent", "b_parent").alias("b"))
                      .where("a <> b").distinct())
-    roots = steps[0]
-    for step in steps[1:]:
         later = step.select(F.col("node").alias("parent"), F.col("parent").alias("root"))
-        roots = (roots.join(later, "parent", "left")
-                 .select("node", F.coalesce("root", "parent").alias("parent")))
-    if len(steps) > 1:
-        roots = saved(roots)
+        roots = step if roots is None else (roots.join(later, "parent", "left")
+                                            .select("node", F.coalesce("root", "parent").alias("parent")))
+        rounds += 1
+        if rounds % 3 == 0:  # else the plan grows with the rounds
+            roots = saved(roots)
     smallest = roots.groupBy("parent").agg(F.min("node").alias("component"))
     return roots.join(smallest, "parent").select("node", "component")

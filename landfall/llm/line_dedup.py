@@ -26,6 +26,8 @@ BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 DISTANCE = 3
 #: Lines that are compared in one task at most; larger groups are cut into blocks.
 BLOCK_LINES = 2000
+#: Lines of small groups that one task call takes together, on average.
+PACK_LINES = 500
 
 
 def simhash(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -155,10 +157,13 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .select("w.*", F.element_at("lines", (F.col("w.first.line") + 1).cast("int")).alias("text"))
             .dropDuplicates(["first"])
             .withColumn("own", F.pmod(F.xxhash64("first"), "blocks").cast("int")))
+    # Small groups share a task; their hashes are too far apart to be compared with each other.
+    packs = members.count() // PACK_LINES + 1
+    pack = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(packs))).otherwise(F.col("component"))
     struct = classes.schema["first"].dataType.simpleString()
     links = (held.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
-             .groupBy("component", "i", "j").applyInArrow(_link(threshold), f"a {struct}, b {struct}"))
+             .groupBy(pack.alias("pack"), "i", "j").applyInArrow(_link(threshold), f"a {struct}, b {struct}"))
     same = connected_components(links)
 
     # All occurrences but the first of each group go.

@@ -85,7 +85,7 @@ class LanguageModel:
             cost = np.concatenate((cost, longer))
         self.node = node
         #: Bits for each symbol after each node, a column for each language.
-        self.bits = -np.log2(cost).transpose(0, 2, 1).reshape(-1, n).astype(np.float32)
+        self.bits = -np.log2(cost).transpose(0, 2, 1).reshape(len(cost) * SYMBOLS, n).astype(np.float32)
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """Bits for each text (rows) in each language (columns)."""

@@ -147,9 +147,8 @@ def fit_rates(members: DataFrame, weights: Mapping[str, float], domains: list[st
     def totals(steps: list[list[float]]) -> tuple[np.ndarray, np.ndarray]:
         rate = members.withColumn("rate", _rate(steps, most))
         member = [F.col("member")[i] for i in range(k)]
-        free = F.when((F.col("rate") > 0) & (F.col("rate") < most), 1.0).otherwise(1e-3) * F.col("n_words")
         row = rate.agg(*(F.coalesce(F.sum(F.col("rate") * F.col("n_words") * m), F.lit(0.0)) for m in member),
-                       *(F.coalesce(F.sum(free * a * b), F.lit(0.0)) for a in member for b in member)).first()
+                       *(F.coalesce(F.sum(F.col("n_words") * a * b), F.lit(0.0)) for a in member for b in member)).first()
         return np.array(row[:k], float), np.array(row[k:], float).reshape(k, k)
 
     steps: list[list[float]] = []

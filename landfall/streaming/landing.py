@@ -21,10 +21,13 @@ from __future__ import annotations
 
 import json
 import logging
+import threading
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQueryListener
 
 from landfall import workspace
 from landfall.operators.avro_decode import VALID, decode_payloads
@@ -150,7 +153,7 @@ def _sink_log_batches(spark: SparkSession, output: str) -> list[str]:
 
 def _checkpoint_is_fresh(spark: SparkSession, checkpoint: str) -> bool:
     return not any(n.split(".")[0].isdigit()
-                   for n in workspace.list_names(spark, f"{checkpoint}/commits"))
+                   for n in workspace.list_names(spark, f"{checkpoint}/offsets"))
 
 
 def check_binding(spark: SparkSession, landing: Landing) -> None:
@@ -188,9 +191,35 @@ class LandingRun:
         return sum(b["written"] for b in self.batches)
 
 
-def _batch_metrics(query) -> list[dict]:
+class _Progress(StreamingQueryListener):
+    """Keeps the progress of every micro-batch, however many there are."""
+
+    def __init__(self):
+        self.batches: dict[str, list] = {}
+        self.ended: dict[str, threading.Event] = defaultdict(threading.Event)
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        self.batches.setdefault(str(event.progress.runId), []).append(event.progress)
+
+    def onQueryIdle(self, event):
+        pass
+
+    def onQueryTerminated(self, event):
+        self.ended[str(event.runId)].set()
+
+    def of(self, query) -> list:
+        """All batches of a query that has stopped; its events may still be on their way."""
+        if not self.ended[str(query.runId)].wait(120):
+            raise RuntimeError(f"no end of query {query.runId} was reported; its counts may be incomplete")
+        return self.batches.get(str(query.runId), [])
+
+
+def _batch_metrics(progress: list) -> list[dict]:
     out = []
-    for p in query.recentProgress:
+    for p in progress:
         m = p.observedMetrics.get(METRICS) if p.observedMetrics else None
         if p.numInputRows == 0 and m is None:
             continue
@@ -232,24 +261,25 @@ def run_landing(spark: SparkSession, messages: DataFrame, landing: Landing,
     committing on schedule until all available input is processed and is then
     stopped; the checkpoint stays for a later restart.
     """
-    retention = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates", "100")
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(max(int(retention), 100000)))
+    progress = _Progress()
+    spark.streams.addListener(progress)
     try:
         query = start_landing(spark, messages, landing, trigger, partitions=partitions)
+        try:
+            if trigger is None or "availableNow" in trigger or "once" in trigger:
+                query.awaitTermination()
+            elif drain_and_stop:
+                query.processAllAvailable()
+        finally:
+            if query.isActive:
+                query.stop()
+        batches = progress.of(query)
     finally:
-        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", retention)
-    try:
-        if trigger is None or "availableNow" in trigger or "once" in trigger:
-            query.awaitTermination()
-        elif drain_and_stop:
-            query.processAllAvailable()
-    finally:
-        if query.isActive:
-            query.stop()
+        spark.streams.removeListener(progress)
     err = query.exception()
     if err is not None:
         raise RuntimeError(f"landing failed: {err}")
-    run = LandingRun(_batch_metrics(query))
+    run = LandingRun(_batch_metrics(batches))
     log.info("landing %s: %d messages, %d malformed dropped, %d rows written in %d batches",
              landing.output, run.messages, run.malformed, run.written, len(run.batches))
     return run

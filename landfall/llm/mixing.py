@@ -35,11 +35,29 @@ STEPS = 40
 
 def _signs(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words and of their first four bytes, and the text that holds each."""
-    data = np.concatenate((words.data, np.zeros(4, np.uint8))).astype(np.uint64)
-    begin = sum(data[words.start + k] << np.uint64(8 * k) for k in range(4)) if len(words.start) else words.hash
+    data = np.concatenate((words.data, np.zeros(4, np.uint8)))
+    begin = sum((data[words.start + k].astype(np.uint64) << np.uint64(8 * k) for k in range(4)), np.zeros(len(words.start), np.uint64))
     return np.concatenate((words.hash, mix(begin + np.uint64(1)))), np.concatenate((words.text, words.text))
 
 
+def _texts_with_sign(texts: pa.Array, label: np.ndarray, labels: int) -> tuple[np.ndarray, np.ndarray]:
+    """All signs of the texts, and for each label (rows) how many of its texts hold each sign."""
+    found = [[np.zeros(0, np.uint64)] for _ in range(labels)]
+    for at, part in pieces(texts):
+        signs, of = _signs(text_words(part))
+        order = np.lexsort((signs, of))
+        signs, of = signs[order], of[order]
+        new = np.append(True, (signs[1:] != signs[:-1]) | (of[1:] != of[:-1]))[:len(signs)]
+        for k in range(labels):
+            found[k].append(signs[new & (label[at + of] == k)])
+    counts = [np.unique(np.concatenate(parts), return_counts=True) for parts in found]
+    sign = np.unique(np.concatenate([s for s, _ in counts]))
+    held = np.zeros((labels, len(sign)), np.int64)
+    for k, (some, count) in enumerate(counts):
+        held[k, np.searchsorted(sign, some)] = count
+    return sign, held
+
+
 class DomainModel:
     """Softmax regression on words and word beginnings that tell of a domain and on the look of a text."""
 
@@ -48,17 +66,14 @@ class DomainModel:
         samples = sorted(set(samples))  # copies would make all their words telling
         label = np.array([domains.index(d) for d, _ in samples], np.int64)
         texts = pa.array([t for _, t in samples], pa.string())
-        signs, of = _signs(text_words(texts))
-        pair = np.unique(np.stack((signs, of.astype(np.uint64))), axis=1)
-        sign, at = np.unique(pair[0], return_inverse=True)
         n = np.bincount(label, minlength=len(domains))
-        held = np.stack([np.bincount(at[label[pair[1].astype(np.int64)] == k], minlength=len(sign)) for k in range(len(domains))])
+        sign, held = _texts_with_sign(texts, label, len(domains))
         self.telling = []
         for k in range(len(domains)):
             share = (held.sum(axis=0) - held[k] + 1) / (n.sum() - n[k] + 2)
             surplus = (held[k] - n[k] * share) / np.sqrt(n[k] * share + 1)
             self.telling.append(sign[(surplus > TELLING) & (held[k] >= np.maximum(5, SEEN * n[k])) & (held[k] > LIFT * n[k] * share)])
-        rows = self.features(texts)
+        rows = np.concatenate([self.features(texts[:0]), *(self.features(part) for _, part in pieces(texts))])
         self.weights = np.zeros((rows.shape[1], len(domains)))
         share = (1 / np.maximum(n, 1))[label] * len(label) / max(1, (n > 0).sum())
         for _ in range(60 if len(samples) else 0):  # Newton steps, damped by a small penalty

@@ -9,12 +9,12 @@ links two lines, and of each connected group of lines the first occurrence stays
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.components import connected_components
@@ -120,6 +120,12 @@ def _link(threshold: float):
     return link
 
 
+def _with_lines(text: str, make: Callable[[Column], Column]) -> Column:
+    """The array that ``make`` returns for the lines of ``text``, which is split once
+    however often ``make`` looks up a line."""
+    return F.flatten(F.transform(F.array(F.split(text, "\n")), make))
+
+
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8,
                 removed_col: str = "lines_removed") -> DataFrame:
     """``docs`` without the lines that occur earlier, in the order of ids and lines, in
@@ -153,8 +159,9 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     wanted = members.groupBy(F.col("first.doc_id").alias("doc_id"), F.col("first.text_hash").alias("text_hash")).agg(
         F.collect_list(F.struct("component", "blocks", "simhash", "first")).alias("wanted"))
     held = (rows.join(wanted, ["doc_id", "text_hash"])
-            .select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
-            .select("w.*", F.element_at("lines", (F.col("w.first.line") + 1).cast("int")).alias("text"))
+            .select(F.inline(_with_lines("text", lambda lines: F.transform("wanted", lambda w: F.struct(
+                *(w[c].alias(c) for c in ("component", "blocks", "simhash", "first")),
+                F.get(lines, w["first"]["line"].cast("int")).alias("text"))))))
             .dropDuplicates(["first"])
             .withColumn("own", F.pmod(F.xxhash64("first"), "blocks").cast("int")))
     # Small groups share a task; their hashes are too far apart to be compared with each other.
@@ -174,9 +181,9 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("gone")))
     id_name, hash_name, gone_name = (unused(docs, c) for c in ("_id", "_hash", "_gone"))
     gone = gone.toDF(id_name, hash_name, gone_name)
-    split = F.split(text_col, "\n")
-    left = F.array_except(F.sequence(F.lit(0).cast("long"), F.size(split).cast("long") - 1), gone_name)
-    text = F.array_join(F.transform(left, lambda i: F.get(split, i.cast("int"))), "\n")
+    text = F.array_join(_with_lines(text_col, lambda lines: F.transform(
+        F.array_except(F.sequence(F.lit(0).cast("long"), F.size(lines).cast("long") - 1), gone_name),
+        lambda i: F.get(lines, i.cast("int")))), "\n")
     return (docs.join(gone, (docs[id_col] == gone[id_name]) & (F.xxhash64(docs[text_col]) == gone[hash_name]), "left")
             .withColumn(removed_col, F.coalesce(F.size(gone_name), F.lit(0)).cast("long"))
             .withColumn(text_col, F.when(F.col(gone_name).isNull(), F.col(text_col)).otherwise(text))

@@ -116,9 +116,9 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], id_col
     """A classifier from the ``docs`` that the table ``labelled(id, domain)`` names; a
     bounded sample of them is fetched. Other domains and null ids are passed over."""
     known = labelled.select(F.col(labelled.columns[0]).alias("doc_id"), F.col(labelled.columns[1]).alias("label")).where(F.col("label").isin(domains))
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(known, "doc_id")
-    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    model = DomainModel(labelled_sample(rows, SAMPLE, SAMPLE_BYTES), domains)
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    counts = {r["label"]: r["count"] for r in rows.select("doc_id").join(known, "doc_id").groupBy("label").count().collect()}
+    model = DomainModel(labelled_sample(rows, SAMPLE, SAMPLE_BYTES, known), domains)
     model.prior = np.log(np.array([counts.get(d, 0) + 1 for d in domains]) / (sum(counts.values()) + len(domains)))
     return model
 

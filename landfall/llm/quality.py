@@ -88,11 +88,13 @@ def _logistic(rows: np.ndarray, label: np.ndarray, share: np.ndarray) -> np.ndar
     return weights
 
 
-def fit_quality(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> QualityModel:
-    """A model from a bounded sample of rows with label 1 (good) or 0 (bad)."""
-    rows = labelled.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-    counts = {r["label"]: r["count"] for r in rows.where("label IN (0, 1)").groupBy("label").count().collect()}
-    sample = labelled_sample(rows.where("label IN (0, 1)"), SAMPLE, SAMPLE_BYTES)
+def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
+    """A model from a bounded sample of the ``docs`` that the table ``labels(id, label)``
+    marks as good (1) or bad (0). Other labels are passed over."""
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    known = labels.select(F.col(labels.columns[0]).alias("doc_id"), F.col(labels.columns[1]).cast("int").alias("label")).where("label IN (0, 1)")
+    counts = {r["label"]: r["count"] for r in rows.select("doc_id").join(known, "doc_id").groupBy("label").count().collect()}
+    sample = labelled_sample(rows, SAMPLE, SAMPLE_BYTES, known)
     good, bad = ([t for k, t in sample if k == label] for label in (1, 0))
     return QualityModel(good, bad, counts.get(1, 0) / sum(counts.values()) if counts else 0.5)
 

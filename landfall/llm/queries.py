@@ -42,8 +42,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The probability that a document is of good quality; a quarter of the labels is held out."""
     docs = table(spark, tables_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    labelled = docs.where(~held_out).join(table(spark, tables_dir, "labels").select("doc_id", "quality"), "doc_id")
-    scored = quality.score_quality(docs, quality.fit_quality(labelled), "doc_id", held_out.alias("held_out"))
+    model = quality.fit_quality(docs.where(~held_out), table(spark, tables_dir, "labels").select("doc_id", "quality"))
+    scored = quality.score_quality(docs, model, "doc_id", held_out.alias("held_out"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
 
 

@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, per_label: int, most_bytes: int) -> list[tuple[object, str]]:
+#: Groups in which the lowest hashes are found first, so that no task ranks all rows of a label.
+SHARDS = 64
+
+
+def labelled_sample(docs: DataFrame, per_label: int, most_bytes: int, labels: DataFrame | None = None) -> list[tuple[object, str]]:
     """(label, text) of up to ``per_label`` rows of each ``label`` of ``docs(doc_id,
-    text, label)``, the ones whose id hashes lowest. Rows without a label and texts that
-    are empty or above ``most_bytes`` are passed over, so the sample's size is bounded."""
-    fit = docs.where("label IS NOT NULL AND doc_id IS NOT NULL").where(F.octet_length("text").between(1, most_bytes))
-    first = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = fit.select("doc_id", "label").withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_label)
-    rows = fit.join(chosen.select("doc_id", "label"), ["doc_id", "label"], "left_semi").select("doc_id", "label", "text")
+    text, label)``, the ones whose id hashes lowest. With a table ``labels(doc_id, label)``
+    the labels come from there. Rows without a label and texts that are empty or above
+    ``most_bytes`` are passed over, so the sample's size is bounded. The rows are chosen
+    by their ids; only the chosen ones' texts are moved."""
+    fit = docs.where("doc_id IS NOT NULL").where(F.octet_length("text").between(1, most_bytes))
+    known = fit if labels is None else fit.select("doc_id").join(labels, "doc_id")
+    chosen = known.where("label IS NOT NULL").select("doc_id", "label", F.xxhash64("doc_id").alias("h"))
+    for group in (["label", F.pmod("h", F.lit(SHARDS))], ["label"]):
+        first = Window.partitionBy(*group).orderBy("h", "doc_id")
+        chosen = chosen.withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_label).drop("n")
+    few = F.broadcast(chosen.select("doc_id", "label").distinct())  # at most per_label rows of each label
+    rows = fit.join(few, ["doc_id", "label"] if labels is None else "doc_id").select("doc_id", "label", "text")
     found = rows.toArrow().to_pylist()
     return [(r["label"], r["text"]) for r in sorted(found, key=lambda r: (r["doc_id"], r["text"]))]

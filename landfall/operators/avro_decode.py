@@ -1,8 +1,8 @@
 """Decoding of bare Avro binary payloads (no header, no schema id) into
 columns, as a Spark ``mapInArrow`` job.
 
-Spark's own ``from_avro`` needs the external Avro module; when it is not on the
-classpath this operator does the same work. Each Arrow batch is decoded with
+Spark's own ``from_avro`` needs an external module and can't tell a malformed
+payload from a record of nulls. Here each Arrow batch is decoded with
 NumPy, one field at a time across all rows of the batch: a cursor array holds
 every row's position, and each step gathers the next byte(s) of all rows at
 once, so there is no per-row Python loop. String bytes are cut out of the batch
@@ -124,9 +124,9 @@ def decode_arrow(values: pa.Array, kinds: list[str]):
         present = ok & (branch == 1)
         if kind == "string":
             read_ok = present & ok
-            length = _zigzag32(_read_varint(data, pos, end, read_ok, 5)).astype(np.int64)
+            length = _zigzag64(_read_varint(data, pos, end, read_ok, 10))
             ok &= ~present | read_ok
-            ok &= ~present | ((length >= 0) & (pos + np.maximum(length, 0) <= end))
+            ok &= ~present | ((length >= 0) & (length <= end - pos))
             present &= ok
             length = np.where(present, length, 0)
             start = pos.copy()
@@ -190,29 +190,15 @@ def _decoder(value_col: str, keep: list[str], kinds: list[str]):
 
 
 def decode_payloads(df: DataFrame, schema: T.StructType, value_col: str = "value",
-                    keep: list[str] | None = None, strict: bool = False) -> DataFrame:
+                    keep: list[str] | None = None) -> DataFrame:
     """Decode the payloads in ``value_col`` with the flat record ``schema``.
 
     Returns the ``keep`` columns (by default every column but the payload),
     one column per schema field and the boolean ``__valid``. Fields of a
-    malformed payload are null. With Spark's Avro module present the decoding
-    stays in the JVM (``from_avro``); otherwise it runs as Arrow batches in
-    Python, and only the needed columns cross into Python.
+    malformed payload are null. Only the needed columns cross into Python.
     """
     if keep is None:
         keep = [c for c in df.columns if c != value_col]
-    from landfall.functions import native_avro
-    if native_avro.available(df.sparkSession):
-        rec = native_avro.decode(F.col(value_col), schema, strict)
-        staged = df.select(*keep, rec.alias("__rec"), F.col(value_col).isNotNull().alias("__present"))
-        valid = F.col("__present") & F.col("__rec").isNotNull()
-        fields = []
-        for f in schema.fields:
-            c = F.col(f"__rec.{f.name}")
-            if isinstance(f.dataType, T.StringType):
-                c = F.make_valid_utf8(c)
-            fields.append(F.when(valid, c).alias(f.name))
-        return staged.select(*[F.col(k) for k in keep], *fields, valid.alias(VALID))
     kinds = [_kind(f.dataType) for f in schema.fields]
     narrowed = df.select(*keep, value_col) if value_col not in keep else df.select(*keep)
     in_fields = {f.name: f for f in narrowed.schema.fields}
@@ -240,7 +226,7 @@ def decode_lenient(df: DataFrame, schema: T.StructType, value_col: str = "value"
 def decode_strict(df: DataFrame, schema: T.StructType, value_col: str = "value",
                   keep: list[str] | None = None) -> DataFrame:
     """Records of every payload; the first malformed payload fails the job."""
-    decoded = decode_payloads(df, schema, value_col, keep, strict=True)
+    decoded = decode_payloads(df, schema, value_col, keep)
     check = F.when(F.col(VALID), F.lit(True)).otherwise(
         F.raise_error(F.lit("malformed Avro payload")))
     return decoded.where(check).drop(VALID)

@@ -154,14 +154,14 @@ def publish_with_count(spark: SparkSession, messages: DataFrame, target: Message
     """
     obs = Observation("published")
     counted = messages.observe(obs, F.count(F.lit(1)).alias("published"))
-    stop = None
+    finish = None
     if progress_every:
-        counted, stop = _with_progress(spark, counted, progress_every)
+        counted, finish = _with_progress(spark, counted, progress_every)
     try:
         target.publish(counted, extra=extra)
     finally:
-        if stop is not None:
-            stop.set()
+        if finish is not None:
+            finish()
     published = int(obs.get["published"])
     log.info("published %d messages to %s", published, target.location)
     return published
@@ -183,14 +183,21 @@ def _with_progress(spark: SparkSession, df: DataFrame, every: int):
 
     def report():
         mark = every
-        while not stop.wait(0.5):
+        done = False
+        while not done:
+            done = stop.wait(0.5)
             while acc.value >= mark:
                 log.info("published %d messages so far", mark)
                 mark += every
 
     thread = threading.Thread(target=report, daemon=True)
     thread.start()
-    return df.mapInArrow(count_batches, df.schema), stop
+
+    def finish():
+        stop.set()
+        thread.join()
+
+    return df.mapInArrow(count_batches, df.schema), finish
 
 
 def publish_invoice_cells(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -122,30 +122,30 @@ def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ debug views
 
-def _with_console(spark: SparkSession, view: DataFrame, name: str, num_rows: int) -> DataFrame:
+def _with_console(spark: SparkSession, view: DataFrame, name: str) -> DataFrame:
     base = workspace.fresh_dir(spark, name)
-    print_to_console(view.select("line"), f"{base}/console-checkpoint", num_rows)
+    print_to_console(view.select("line"), f"{base}/console-checkpoint")
     return drain_to_parquet(spark, view, f"{base}/output", f"{base}/checkpoint")
 
 
-def inspect_payload_sizes(spark: SparkSession, tables_dir: str, num_rows: int = 20) -> DataFrame:
+def inspect_payload_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Smoke view: 'len=<bytes>' per message, printed untruncated and kept."""
     view = _stream(spark, tables_dir, TOPIC).select(*POSITION, C.payload_length_line("value").alias("line"))
-    return _with_console(spark, view, "inspect_payload_sizes", num_rows)
+    return _with_console(spark, view, "inspect_payload_sizes")
 
 
 INSPECT_PAYLOAD_SIZES_SQL = ("SELECT partition, \"offset\", 'len=' || CAST(octet_length(value) AS VARCHAR) AS line "
                              "FROM topic_messages")
 
 
-def inspect_decoded_records(spark: SparkSession, tables_dir: str, num_rows: int = 20) -> DataFrame:
+def inspect_decoded_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Debug view: each payload decoded strictly and printed as a summary line."""
     decoded = D.decode_strict(_stream(spark, tables_dir, TOPIC), RETAIL_WIRE, keep=POSITION)
     view = decoded.select(*POSITION, R.summary_line().alias("line"))
-    return _with_console(spark, view, "inspect_decoded_records", num_rows)
+    return _with_console(spark, view, "inspect_decoded_records")
 
 
-def inspect_typed_rows(spark: SparkSession, tables_dir: str, num_rows: int = 20) -> DataFrame:
+def inspect_typed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Debug view through the typed row: strict decode, uncleaned typed columns
     and the summary line."""
     decoded = D.decode_strict(_stream(spark, tables_dir, TOPIC), RETAIL_WIRE, keep=POSITION)
@@ -153,7 +153,7 @@ def inspect_typed_rows(spark: SparkSession, tables_dir: str, num_rows: int = 20)
     n = TYPED_ROW_NAMES
     view = typed.select("*", C.record_summary(n["InvoiceNo"], n["StockCode"], n["Quantity"],
                                               n["CustomerID"], n["Country"]).alias("line"))
-    return _with_console(spark, view, "inspect_typed_rows", num_rows)
+    return _with_console(spark, view, "inspect_typed_rows")
 
 
 # ------------------------------------------------------------------ statistics
@@ -213,8 +213,7 @@ FROM r JOIN t USING (partition) WHERE r.rank <= 10
 """
 
 
-def duplicate_resend_report(spark: SparkSession, tables_dir: str,
-                            max_candidates: int = 5_000_000) -> DataFrame:
+def duplicate_resend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of identical key and payload within a partition that were sent
     more than once, with their copies and first and last offsets.
 
@@ -222,9 +221,7 @@ def duplicate_resend_report(spark: SparkSession, tables_dir: str,
     messages sent once: (1) count messages per (partition, key, payload hash,
     payload length) - a narrow shuffle - and keep the groups seen at least
     twice; (2) group only the messages of those candidate groups on the exact
-    bytes, which also separates any payloads that merely share a hash. The
-    candidate groups are broadcast only after their number is checked; beyond
-    the bound, every message is grouped on its exact bytes directly.
+    bytes, which also separates any payloads that merely share a hash.
     """
     msgs = (table(spark, tables_dir, TOPIC)
             .where(F.col("key").isNotNull() & F.col("value").isNotNull())
@@ -232,11 +229,8 @@ def duplicate_resend_report(spark: SparkSession, tables_dir: str,
     sig = ["partition", "key", "__h", "__n"]
     signed = msgs.withColumn("__h", F.xxhash64("value")).withColumn("__n", F.octet_length("value"))
     candidates = (signed.groupBy(*sig).agg(F.count(F.lit(1)).alias("__c"))
-                  .where(F.col("__c") >= 2).select(*sig).cache())
-    if candidates.count() <= max_candidates:
-        narrowed = signed.join(F.broadcast(candidates), sig, "left_semi").drop("__h", "__n")
-    else:
-        narrowed = msgs
+                  .where(F.col("__c") >= 2).select(*sig))
+    narrowed = signed.join(candidates, sig, "left_semi")
     return (narrowed.groupBy("partition", "key", "value")
             .agg(F.count(F.lit(1)).alias("copies"), F.min("offset").alias("first_offset"),
                  F.max("offset").alias("last_offset"))

@@ -3,8 +3,7 @@
 ``drain_to_parquet`` appends a stream to a Parquet output under its own
 checkpoint with the ``availableNow`` trigger, so every available message is
 processed exactly once and the query stops; the output is then read back
-through its commit log. ``print_to_console`` is the debug view: Spark's console
-sink, untruncated.
+through its commit log. ``print_to_console`` is the debug view.
 """
 
 from __future__ import annotations
@@ -34,10 +33,13 @@ def read_back(spark: SparkSession, output: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(output).select(*schema.fieldNames())
 
 
-def print_to_console(stream: DataFrame, checkpoint: str, num_rows: int = 20) -> None:
-    """Print each micro-batch to the console untruncated, then stop when drained."""
-    query = (stream.writeStream.format("console").option("truncate", "false")
-             .option("numRows", str(num_rows)).option("checkpointLocation", checkpoint)
+def print_to_console(lines: DataFrame, checkpoint: str) -> None:
+    """Print every value of the one column of ``lines``, whole, and stop when drained.
+    Each task prints its own rows, to its executor's log on a cluster."""
+    def show(row):
+        print(row[0])
+
+    query = (lines.writeStream.foreach(show).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:

@@ -99,7 +99,7 @@ def ref_decode(data):
                 raise ValueError("bad branch")
             t = f.dataType.simpleString()
             if t == "string":
-                n = zz(varint(5), 32)
+                n = zz(varint(10), 64)
                 if n < 0 or pos + n > len(data):
                     raise ValueError("bad length")
                 out.append(data[pos:pos + n].decode("utf-8", "replace"))
@@ -220,3 +220,14 @@ def test_staged_encoder_matches_reference(spark, records):
                                "i int, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RETAIL_WIRE.fields))
     got = {r["i"]: bytes(r["value"]) for r in with_avro_value(df, RETAIL_WIRE, keep=["i"]).collect()}
     assert [got[i] for i in range(len(records))] == [ref_encode(r) for r in records]
+
+
+def test_string_lengths_are_longs():
+    """A length of 2**32 + 1 is past the end, and one byte's length may be written in six bytes."""
+    import pyarrow as pa
+    from landfall.operators.avro_decode import decode_arrow
+    huge = b"\x02" + b"\x82\x80\x80\x80\x20" + b"a"
+    padded = b"\x02" + b"\x82\x80\x80\x80\x80\x00" + b"a"
+    columns, valid = decode_arrow(pa.array([huge, padded], pa.binary()), ["string"])
+    assert valid.tolist() == [False, True]
+    assert columns[0].to_pylist() == [None, b"a"]

@@ -124,9 +124,12 @@ def test_delivery_delay_profile(spark, scratch):
     assert abs(r["p50_delay_minutes"] - 100) <= 3
 
 
-def test_duplicates_fallback_agrees(spark, topic_dir):
+def test_duplicates_match_a_count_of_all_messages(spark, topic_dir):
     base, _, _ = topic_dir
-    def norm(df):
-        return sorted(tuple(bytes(v) if isinstance(v, (bytes, bytearray)) else v for v in r) for r in df.collect())
-    assert norm(TJ.duplicate_resend_report(spark, base)) == \
-        norm(TJ.duplicate_resend_report(spark, base, max_candidates=0))
+    groups = {}
+    for r in spark.read.parquet(f"{base}/topic_messages.parquet").collect():
+        if r["key"] is not None and r["value"] is not None:
+            groups.setdefault((r["partition"], bytes(r["key"]), bytes(r["value"])), []).append(r["offset"])
+    expected = sorted((p, k, len(v), len(o), min(o), max(o)) for (p, k, v), o in groups.items() if len(o) > 1)
+    found = TJ.duplicate_resend_report(spark, base).collect()
+    assert sorted((r[0], bytes(r[1]), *r[2:]) for r in found) == expected

@@ -30,17 +30,28 @@ BLOCK_LINES = 2000
 PACK_LINES = 500
 
 
+#: The bits of each byte value, spread over the eight bytes of one number.
+_SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
+
+
 def simhash(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each run of word hashes that begins at ``starts``, the majority of each bit."""
+    """For each run of word hashes that begins at ``starts``, the majority of each bit.
+
+    Eight bits are counted in one addition. A byte counts to 255, so longer runs are
+    counted in parts."""
     ends = np.append(starts[1:], len(words))
     out = np.zeros(len(starts), np.uint64)
     lo = 0
     while lo < len(starts):
         hi = max(lo + 1, int(np.searchsorted(ends, starts[lo] + 65_536, "right")))
-        part = words[starts[lo]:ends[hi - 1]]
-        bits = np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        ones = np.add.reduceat(bits, starts[lo:hi] - starts[lo], axis=0, dtype=np.int32)
-        majority = ones * 2 > (ends[lo:hi] - starts[lo:hi])[:, None]
+        part, size = words[starts[lo]:ends[hi - 1]], ends[lo:hi] - starts[lo:hi]
+        parts = (size + 254) // 255
+        first = np.cumsum(parts) - parts
+        begin = np.repeat(starts[lo:hi] - starts[lo] - 255 * first, parts) + 255 * np.arange(parts.sum())
+        ones = np.add.reduceat(_SPREAD[part.view(np.uint8).reshape(-1, 8)], begin, axis=0).view(np.uint8)
+        if len(ones) > len(size):
+            ones = np.add.reduceat(ones, first, axis=0, dtype=np.int64)
+        majority = ones > (size // 2)[:, None]
         out[lo:hi] = np.packbits(majority, axis=1, bitorder="little").view(np.uint64).ravel()
         lo = hi
     return out
@@ -68,9 +79,10 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "text_hash", "line", "key_a", "key_b", "simhash"])
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Insertions, deletions and replacements between two texts. Each step updates a whole
-    column of the edit table, held in the bits of two integers."""
+def edit_distance(a: str, b: str, most: float = float("inf")) -> int:
+    """Insertions, deletions and replacements between two texts, or some number above
+    ``most`` if there are more. Each step updates a whole column of the edit table, held in
+    the bits of two integers."""
     start = 0
     while start < min(len(a), len(b)) and a[start] == b[start]:
         start += 1
@@ -84,11 +96,13 @@ def edit_distance(a: str, b: str) -> int:
         where[c] = where.get(c, 0) | 1 << i
     full, last, distance = (1 << len(a)) - 1, 1 << (len(a) - 1), len(a)
     up, down = full, 0
-    for c in b:
+    for left, c in zip(range(len(b) - 1, -1, -1), b):
         same = where.get(c, 0)
         diagonal = ((((same & up) + up) ^ up) | same | down) & full
         more, less = down | (full & ~(diagonal | up)), up & diagonal
         distance += bool(more & last) - bool(less & last)
+        if distance - left > most:  # each character that is left saves one edit at most
+            break
         more, less = more << 1 | 1, less << 1
         up, down = (less | ~(diagonal | more)) & full, more & diagonal
     return distance
@@ -96,8 +110,8 @@ def edit_distance(a: str, b: str) -> int:
 
 def _link(threshold: float):
     def similar(a: str, b: str) -> bool:
-        longest = max(len(a), len(b))
-        return abs(len(a) - len(b)) <= (1 - threshold) * longest and edit_distance(a, b) <= (1 - threshold) * longest
+        most = (1 - threshold) * max(len(a), len(b))
+        return abs(len(a) - len(b)) <= most and edit_distance(a, b, most) <= most
 
     def link(block: pa.Table) -> pa.Table:
         texts = [" ".join(t.lower().split()) for t in block.column("text").to_pylist()]
@@ -109,11 +123,14 @@ def _link(threshold: float):
             near = np.bitwise_count(hashes[:k] ^ hashes[k]) <= DISTANCE
             if across:
                 near &= own[:k] != own[k]
-            for other in np.flatnonzero(near):
-                # Lines that are connected already need no comparison.
-                if label[other] != label[k] and similar(texts[other], texts[k]):
+            others = np.flatnonzero(near)
+            while len(others):
+                other, others = others[0], others[1:]
+                if similar(texts[other], texts[k]):
                     low, high = sorted((label[other], label[k]))
                     label[label == high] = low
+                    # Lines that are connected already need no comparison.
+                    others = others[label[others] != label[k]]
         lines = block.column("first").combine_chunks()
         some = np.flatnonzero(label != np.arange(len(texts)))
         return pa.table({"a": lines.take(pa.array(some)), "b": lines.take(pa.array(label[some]))})

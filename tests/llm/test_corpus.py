@@ -101,6 +101,16 @@ def test_edit_distance_by_table():
             for j, y in enumerate(b, 1):
                 row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
         assert line_dedup.edit_distance(a, b) == row[-1]
+        for most in range(8):
+            assert (line_dedup.edit_distance(a, b, most) <= most) == (row[-1] <= most)
+
+
+def test_simhash_takes_the_majority_of_each_bit():
+    words = np.random.default_rng(5).integers(0, 1 << 63, 2000).astype(np.uint64)
+    starts = np.array([0, 1, 3, 258, 513, 769])
+    bits = (words[:, None] >> np.arange(64, dtype=np.uint64)) & np.uint64(1)
+    for at, end, got in zip(starts, [*starts[1:], len(words)], line_dedup.simhash(words, starts)):
+        assert int(got) == sum(1 << k for k in range(64) if 2 * bits[at:end, k].sum() > end - at)
 
 
 def test_each_line_stays_once(spark):

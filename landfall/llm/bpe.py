@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from landfall.llm.words import pieces as slices
 
-#: Chunks whose tokens a worker remembers; longer ones are merged each time.
+#: Chunks whose tokens a task remembers; longer ones are merged each time.
 REMEMBERED = 700_000
 REMEMBERED_LENGTH = 64
 _WIDE_GAP = re.compile(r" \s")
@@ -169,6 +169,16 @@ class Bpe:
         for p in long:
             del self.known[p]
 
+    def encode_slices(self, batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, Iterator[list[int]]]]:
+        """Slices of the batches, each with the token ids of its texts in ``column``. What was
+        remembered is dropped at the end, as the worker process lives on for other jobs."""
+        try:
+            for batch in batches:
+                for at, texts in slices(batch.column(column)):
+                    yield batch.slice(at, len(texts)), self.encode(texts.to_pylist())
+        finally:
+            self.known.clear()
+
     def decode(self, ids: Iterable[int]) -> str:
         """The text that the ids stand for; bytes that are not UTF-8 become U+FFFD."""
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
@@ -200,12 +210,9 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", t
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _tokenizer(plan.value)
-        for batch in batches:
-            for at, texts in slices(batch.column(batch.num_columns - 1)):
-                ids = pa.array(list(bpe.encode(texts.to_pylist())), pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(i).slice(at, len(texts)) for i in range(batch.num_columns - 1)), ids],
-                    names=[*batch.schema.names[:-1], to])
+        for part, ids in bpe.encode_slices(batches, len(kept)):
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(list(ids), pa.list_(pa.int32()))],
+                                             names=[*part.schema.names[:-1], to])
 
     schema = docs.select(*kept).schema.add(to, T.ArrayType(T.IntegerType()))
     return docs.select(*kept, F.col(text_col).cast("string").alias("_text")).mapInArrow(encode, schema)
@@ -238,13 +245,10 @@ def round_trip_digests(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_
         bpe = _tokenizer(plan.value)
         names = [str(i) for i in range(bpe.size)]
         sha = lambda text: hashlib.sha256(text.encode("utf-8")).hexdigest()
-        for batch in batches:
-            for at, texts in slices(batch.column(1)):
-                rows = [(len(ids), sha(",".join(map(names.__getitem__, ids))), sha(bpe.decode(ids)))
-                        for ids in bpe.encode(texts.to_pylist())]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(texts)), *map(pa.array, zip(*rows))],
-                    names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        for part, encoded in bpe.encode_slices(batches, 1):
+            rows = [(len(ids), sha(",".join(map(names.__getitem__, ids))), sha(bpe.decode(ids))) for ids in encoded]
+            yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, zip(*rows))],
+                                             names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     schema = rows.select("doc_id").schema.add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")

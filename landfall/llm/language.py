@@ -22,7 +22,7 @@ from landfall.llm.words import pieces
 
 #: Bytes of context at most.
 ORDER = 3
-#: Texts of each language from which the trees are grown, their largest size, and the
+#: Texts of each language from which the trees are grown, the bytes taken of each, and the
 #: deepest contexts that are kept, the most frequent first.
 SAMPLE, SAMPLE_BYTES, CONTEXTS = 300, 10_000, 6_000
 

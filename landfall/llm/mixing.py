@@ -25,7 +25,7 @@ from landfall.llm.words import Words, mix, pieces, text_words
 
 #: How much more often than elsewhere a telling word is found.
 LIFT = 4
-#: Labelled texts of each domain from which the classifier learns, and their largest size.
+#: Labelled texts of each domain from which the classifier learns, and the bytes taken of each.
 SAMPLE, SAMPLE_BYTES = 1500, 20_000
 #: A word, or the first bytes of words, tells of a domain if it is in this many more of its texts, in standard deviations,
 #: and in this share of them at least, so that a group of near copies has no say.

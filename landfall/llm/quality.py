@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from landfall.llm.sampling import labelled_sample
 from landfall.llm.words import pieces
 
-#: Labelled texts of each kind that are fetched, and their largest size. Half of them go
+#: Labelled texts of each kind that are fetched, and the bytes taken of each. Half of them go
 #: into the dictionaries, half into the calibration.
 SAMPLE, SAMPLE_BYTES = 1600, 20_000
 #: Dictionary bytes, and the bytes compressed at a time, so that the dictionary counts throughout a long text.

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from landfall.llm import bpe, exact_dedup, jaccard_join, language, line_dedup, mixing, pseudonyms, quality, queries, sharding, vector_links
 
 WORDS = "river stone cloud amber north quiet lamp garden copper winter silver harbor meadow candle orchard".split()
@@ -143,6 +144,22 @@ def test_held_out_languages_and_quality(spark, tables_root):
     assert (scores.quality == scores.predicted).mean() > 0.93
 
 
+def test_models_learn_from_long_texts(spark):
+    rng = np.random.default_rng(2)
+    other = "fluss stein wolke nord still lampe garten kupfer".split()
+    rows = [(i, " ".join(rng.choice(WORDS if i % 2 else other) for _ in range(6000)), "en" if i % 2 else "de") for i in range(12)]
+    long = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify(long, language.fit_languages(long), "lang").collect()
+    assert [r.lang_pred for r in found] == [r.lang for r in found]
+    scored = quality.score_quality(long, quality.fit_quality(long, long.selectExpr("doc_id", "doc_id % 2")), "doc_id").collect()
+    assert min(r.score for r in scored if r.doc_id % 2) > max(r.score for r in scored if r.doc_id % 2 == 0)
+
+
+def test_documents_stay_if_no_language_is_named(spark):
+    rows = spark.createDataFrame([(1, "quiet river", None), (2, "12 ...", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, rows, "").collect()] == [1]
+
+
 def test_models_without_samples():
     import pyarrow as pa
     assert language.LanguageModel([]).predict(pa.array(["a", None]))[0] == ["und", "und"]

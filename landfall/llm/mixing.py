@@ -10,7 +10,7 @@ follows from the list of steps, so nothing is stored between them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -108,18 +108,21 @@ class DomainModel:
         return z / z.sum(axis=1, keepdims=True)
 
     def posteriors(self, texts: pa.Array) -> np.ndarray:
-        """The probability of each domain (columns) for each text (rows)."""
+        """The probability of each domain (columns) for each text (rows); 0 for all if none has a labelled text."""
+        if np.isneginf(self.prior).all():
+            return np.zeros((len(texts), len(self.domains)))
         return self._softmax(self.features(texts), self.prior)
 
 
 def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], id_col: str = "doc_id", text_col: str = "text") -> DomainModel:
     """A classifier from the ``docs`` that the table ``labelled(id, domain)`` names; a
-    bounded sample of them is fetched. Other domains and null ids are passed over."""
+    bounded sample of them is fetched. Other domains and null ids are passed over. A
+    domain without a labelled document has probability 0."""
     known = labelled.select(F.col(labelled.columns[0]).alias("doc_id"), F.col(labelled.columns[1]).alias("label")).where(F.col("label").isin(domains))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     counts = {r["label"]: r["count"] for r in rows.select("doc_id").join(known, "doc_id").groupBy("label").count().collect()}
     model = DomainModel(labelled_sample(rows, SAMPLE, SAMPLE_BYTES, known), domains)
-    model.prior = np.log(np.array([counts.get(d, 0) + 1 for d in domains]) / (sum(counts.values()) + len(domains)))
+    model.prior = np.array([np.log((counts[d] + 1) / (sum(counts.values()) + len(domains))) if d in counts else -np.inf for d in domains])
     return model
 
 
@@ -152,9 +155,23 @@ def _rate(steps: list[list[float]], most: float) -> Column:
     return F.aggregate(F.array(*(F.lit(s) for s in steps)), F.lit(min(1.0, float(most))), move)
 
 
-def fit_rates(members: DataFrame, weights: Mapping[str, float], domains: list[str], most: float = 1.0) -> list[list[float]]:
+def _targets(now: np.ndarray, share: np.ndarray, capped: np.ndarray, most: float) -> np.ndarray:
+    """The words wanted of each domain, if there are ``now`` words at a rate of 1."""
+    fixed = (share > 0) & ~capped
+    target = np.where(capped, 0.0, share * (most * now[fixed] / share[fixed]).min())
+    kept = target.sum()
+    total = kept / share[fixed].sum()
+    for _ in range(100):  # a capped domain with few words lowers the total, and so the others' caps
+        target = np.where(capped, np.minimum(now, share * total), target)
+        total = target.sum()
+    return target
+
+
+def fit_rates(members: DataFrame, weights: Mapping[str, float], domains: list[str], most: float = 1.0,
+              at_most: Collection[str] = ()) -> list[list[float]]:
     """Steps that lead the rates from 1 to those whose expected words in each domain are
-    in proportion to ``weights``, with as many words as the scarcest domain allows."""
+    in proportion to ``weights``, with as many words as the scarcest domain allows. For
+    the domains ``at_most`` the weight is a cap: they may have less and take no words from the others."""
     k = len(domains)
     share = np.array([weights.get(d, 0.0) for d in domains], float)
     share = share / share.sum()
@@ -168,10 +185,11 @@ def fit_rates(members: DataFrame, weights: Mapping[str, float], domains: list[st
 
     steps: list[list[float]] = []
     now, bend = totals(steps)
-    asked = share > 0
-    if not now[asked].all():
+    capped = np.isin(domains, list(at_most))
+    asked = (share > 0) & ~capped
+    if not asked.any() or not now[asked].all():
         return steps
-    target = share * (most * now[asked] / share[asked]).min()
+    target = _targets(now, share, capped, most)
     unit = np.maximum(target, 1e-3 * target.sum())
     error, size = np.abs((target - now) / unit).max(), 1.0
     while len(steps) < STEPS and error > 1e-3 and size > 1e-3:
@@ -190,17 +208,18 @@ def fit_rates(members: DataFrame, weights: Mapping[str, float], domains: list[st
 
 
 def mix_domains(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float], most: float = 1.0,
-        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        id_col: str = "doc_id", text_col: str = "text", at_most: Collection[str] = ()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_words``, ``member`` (domain -> share),
     ``rate`` and ``copies``, how often the document is taken.
 
     A rate between two whole numbers is rounded up or down by a hash of the id, so a
     domain's total is met on average and the choice is the same in every run. Texts
-    without words have no weight and the rate of their look. If a wanted domain has no
-    documents, or there are no rows, all rates are 1."""
+    without words have no weight and the rate of their look. The weights of the
+    domains ``at_most`` are caps. If another wanted domain has no labelled documents, or
+    there are no rows, all rates are 1."""
     domains = sorted(weights)
     members = saved(memberships(docs, fit_domains(docs, labelled, domains, id_col, text_col), id_col, text_col))
-    steps = fit_rates(members, weights, domains, most)
+    steps = fit_rates(members, weights, domains, most, at_most)
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("copies")), 11) / F.lit(float(1 << 53))
     return (members.withColumn("rate", _rate(steps, most))
             .select("doc_id", "n_words", F.map_from_arrays(F.lit(domains), "member").alias("member"), "rate",

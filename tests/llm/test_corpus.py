@@ -174,3 +174,17 @@ def test_mixing_reaches_the_weights(spark):
         frame.withColumn("rate", mixing._rate(steps, 1.0)).selectExpr("doc_id % 2 AS odd", "rate").distinct(), "odd").collect()}
     a, b = (rate[1] * x + rate[0] * y for x, y in ((0.97, 0.02), (0.03, 0.98)))
     assert abs(a / (a + b) - 0.8) < 0.03 and rate[1] > 0.95
+
+
+@pytest.mark.parametrize("bad", [0, 2])
+def test_an_almost_clean_corpus_stays(spark, scratch, bad):
+    rng = np.random.default_rng(4)
+    docs = spark.createDataFrame([(i, _text(rng, 50)) for i in range(1000)], "doc_id long, text string")
+    docs.selectExpr("doc_id", f"int(doc_id >= {bad}) AS quality", "0 AS toxic").write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.mix_kinds_of_text(spark, docs, scratch).count() >= 995
+
+
+def test_capped_domains_are_thinned_to_their_caps():
+    share, capped = np.array([0.9, 0.08, 0.02]), np.array([False, True, True])
+    clean, poor, toxic = mixing._targets(np.array([900.0, 500.0, 1.0]), share, capped, 1.0)
+    assert clean == 900 and toxic == 1 and abs(poor / (clean + poor + toxic) - 0.08) < 1e-6

@@ -1,16 +1,17 @@
 """Fuzzy line deduplication: each line, and each nearly equal one, stays once.
 
 A line counts as its words in lower case. Its SimHash has for each bit the majority over
-the words' hashes, so similar lines differ in few bits. Two hashes that differ in at most
-three of five blocks' bits agree in two whole blocks, and pairs of blocks are the join
-keys. Only distinct hashes are joined, however often their lines occur. The hashes'
+the words' hashes and names the line. A changed word flips many of its bits, so nearly
+equal lines are found by their runs of letters instead: a line's sketch holds the lowest
+hashes of all its runs, and the more runs two lines share, the more of these agree. Lines
+with a common lowest hash are compared by their sketches, each distinct line once. The
 connected groups are then checked line by line: an edit similarity above the threshold
 links two lines, and of each connected group of lines the first occurrence stays."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import combinations
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.components import connected_components
+from landfall.llm.links import roots
 from landfall.llm.tables import saved, unused
-from landfall.llm.words import mix, pieces, text_words
+from landfall.llm.words import Words, letter_runs, mix, pieces, text_words
 
-#: First bit and width of the SimHash blocks. With ``DISTANCE`` differing bits at most, two blocks agree.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-DISTANCE = 3
+#: Letters and digits in a run, the lowest hashes in a sketch, and how many of them bring lines together.
+RUN, HASHES, KEYS = 8, 24, 8
+#: Lines are compared word for word if their sketches agree in so many hashes, or their SimHashes in all but so many bits.
+AGREE, DISTANCE = 7, 3
+#: The shorter of two similar lines has at least this share of the other's letters and digits, also if a third of both is punctuation.
+SHORTER = 0.65
+#: Pairs of lines that are held at a time.
+PAIRS = 1 << 20
 #: Lines that are compared in one task at most; larger groups are cut into blocks.
 BLOCK_LINES = 2000
 #: Lines of small groups that one task call takes together, on average.
@@ -57,6 +64,78 @@ def simhash(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
+def _binary(rows: np.ndarray) -> pa.Array:
+    """Each row's bytes as one value."""
+    rows = np.ascontiguousarray(rows).view(np.uint8)
+    offset = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(rows.shape[1])
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offset), pa.py_buffer(rows)])
+
+
+def _rows(column: pa.Array, width: int) -> np.ndarray:
+    """The bytes of each value, all of them ``width`` long."""
+    if not len(column):
+        return np.zeros((0, width), np.uint8)
+    start = int(np.frombuffer(column.buffers()[1], np.int32)[column.offset])
+    return np.frombuffer(column.buffers()[2], np.uint8)[start:start + len(column) * width].reshape(-1, width)
+
+
+_SALT = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64))
+
+
+def sketches(words: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each line, whose first word is at ``starts``, its letters and digits and its lowest hashes."""
+    runs, first, size = letter_runs(words, starts, RUN)
+    short = runs.astype(np.uint32)
+    lowest = [np.minimum.reduceat((short ^ shift.astype(np.uint32)) * (factor | np.uint64(1)).astype(np.uint32), first)
+              for factor, shift in _SALT.reshape(-1, 2)]
+    return size, np.stack(lowest, axis=1)
+
+
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each line and each hash that brings lines together."""
+    for batch in batches:
+        lowest = _rows(batch.column("sketch"), 4 * HASHES).view(np.uint32)
+        key = lowest[:, :KEYS].astype(np.int64) | np.arange(KEYS, dtype=np.int64) << 32
+        again = pa.array(np.repeat(np.arange(len(lowest)), KEYS))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(key.ravel()), *(batch.column(c).take(again) for c in ("simhash", "size")),
+             _binary(np.repeat(lowest.astype(np.uint8), KEYS, axis=0))], names=["key", "simhash", "size", "marks"])
+
+
+def _near(marks: np.ndarray, others: np.ndarray, hashes: np.ndarray, other_hashes: np.ndarray) -> np.ndarray:
+    return ((marks == others).sum(axis=1, dtype=np.uint8) >= AGREE) | (np.bitwise_count(hashes ^ other_hashes) <= DISTANCE)
+
+
+def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect the SimHashes of near lines with a common key; rows come in the order of keys and sizes."""
+    held = None
+    for batch in chain(batches, [None]):
+        some = [b for b in (held, batch) if b is not None and b.num_rows]
+        if not some:
+            continue
+        rows = pa.concat_batches(some)
+        key = rows.column("key").to_numpy()
+        end = len(key) if batch is None else int(np.searchsorted(key, key[-1]))
+        held, rows, key = rows.slice(end), rows.slice(0, end), key[:end]
+        size, hashes = rows.column("size").to_numpy(), rows.column("simhash").to_numpy().view(np.uint64)
+        marks = _rows(rows.column("marks"), HASHES)
+        label, found, step = np.arange(end), [], 1
+        at = np.arange(end - 1)
+        while len(at):
+            at = at[at + step < end]
+            at = at[(key[at] == key[at + step]) & (size[at] >= SHORTER * size[at + step])]
+            for part in np.array_split(at, len(at) // PAIRS + 1):
+                found.append(part[_near(marks[part], marks[part + step], hashes[part], hashes[part + step])])
+                found[-1] = np.stack((found[-1], found[-1] + step))
+            if sum(f.shape[1] for f in found) > PAIRS or not len(at):
+                a, b = np.concatenate(found, axis=1)
+                label, found = roots(end, np.append(a, np.arange(end)), np.append(b, label)), []
+            step += 1
+        if end:
+            some = hashes != hashes[label]
+            yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)) for h in (hashes[some], hashes[label][some])], names=["a", "b"])
+
+
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each line that has a word."""
     for batch in batches:
@@ -71,12 +150,13 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             count = np.diff(np.append(starts, len(words.hash)))
             place = (np.arange(len(words.hash)) - np.repeat(starts, count)).astype(np.uint64)
             keys = [np.add.reduceat(mix(words.hash ^ mix(place + np.uint64(k << 40))), starts) for k in (1, 2)]
+            size, lowest = sketches(words, starts)
             number = line[starts] - np.searchsorted(breaks, words.offset[text])
             rest = [batch.column(c).slice(at, len(texts)).take(pa.array(text)) for c in ("doc_id", "text_hash")]
             yield pa.RecordBatch.from_arrays(
                 [*rest, pa.array(number), *(pa.array(k.view(np.int64)) for k in keys),
-                 pa.array(simhash(words.hash, starts).view(np.int64))],
-                names=["doc_id", "text_hash", "line", "key_a", "key_b", "simhash"])
+                 pa.array(simhash(words.hash, starts).view(np.int64)), pa.array(size), _binary(lowest)],
+                names=["doc_id", "text_hash", "line", "key_a", "key_b", "simhash", "size", "sketch"])
 
 
 def edit_distance(a: str, b: str, most: float = float("inf")) -> int:
@@ -116,11 +196,13 @@ def _link(threshold: float):
     def link(block: pa.Table) -> pa.Table:
         texts = [" ".join(t.lower().split()) for t in block.column("text").to_pylist()]
         hashes = block.column("simhash").to_numpy().view(np.uint64)
+        marks = _rows(block.column("sketch").combine_chunks(), 4 * HASHES).view(np.uint32).astype(np.uint8)
+        group = block.column("component").to_numpy()
         own = block.column("own").to_numpy()
         across = block.column("i")[0].as_py() != block.column("j")[0].as_py()
         label = np.arange(len(texts))
         for k in range(1, len(texts)):
-            near = np.bitwise_count(hashes[:k] ^ hashes[k]) <= DISTANCE
+            near = (group[:k] == group[k]) & _near(marks[:k], marks[k], hashes[:k], hashes[k])
             if across:
                 near &= own[:k] != own[k]
             others = np.flatnonzero(near)
@@ -154,34 +236,29 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
     of_id = dict(docs.select(id_col).dtypes)[id_col]
     lines = saved(rows.where("doc_id IS NOT NULL").mapInArrow(
-        _lines, f"doc_id {of_id}, text_hash long, line long, key_a long, key_b long, simhash long"))
+        _lines, f"doc_id {of_id}, text_hash long, line long, key_a long, key_b long, simhash long, size long, sketch binary"))
     place = F.struct("doc_id", "line", "text_hash")
-    classes = saved(lines.groupBy("key_a", "key_b", "simhash").agg(F.min(place).alias("first"), F.count("*").alias("copies")))
+    classes = saved(lines.groupBy("key_a", "key_b", "simhash", "size", "sketch").agg(F.min(place).alias("first"), F.count("*").alias("copies")))
 
-    # Distinct hashes that differ in few bits.
-    bits = lambda at, width: F.shiftright("simhash", at).bitwiseAND(F.lit((1 << width) - 1))
-    keys = [F.shiftleft(F.shiftleft(bits(*a), 13).bitwiseOR(bits(*b)), 4).bitwiseOR(F.lit(n))
-            for n, (a, b) in enumerate(combinations(BLOCKS, 2))]
-    keyed = classes.select("simhash").distinct().select("simhash", F.explode(F.array(*keys)).alias("key"))
-    near = keyed.alias("x").join(keyed.alias("y"), F.expr(
-        f"x.key = y.key AND x.simhash < y.simhash AND bit_count(x.simhash ^ y.simhash) <= {DISTANCE}"))
-    groups = connected_components(near.select(F.col("x.simhash").alias("a"), F.col("y.simhash").alias("b")))
+    # Near lines among those with a common key.
+    keyed = classes.select("simhash", "size", "sketch").mapInArrow(_keyed, "key long, simhash long, size long, marks binary")
+    groups = connected_components(keyed.repartition("key").sortWithinPartitions("key", "size").mapInArrow(_ties, "a long, b long"))
 
     # Groups of several lines, checked against their words.
     grouped = (classes.join(groups.withColumnRenamed("node", "simhash"), "simhash", "left")
                .withColumn("component", F.coalesce("component", "simhash")))
     size = (grouped.groupBy("component").agg(F.count("*").alias("n")).where("n > 1")
             .select("component", F.ceil(F.col("n") / BLOCK_LINES).cast("int").alias("blocks")))
-    members = saved(grouped.join(size, "component").select("component", "blocks", "simhash", "first"))
+    members = saved(grouped.join(size, "component").select("component", "blocks", "simhash", "sketch", "first"))
     wanted = members.groupBy(F.col("first.doc_id").alias("doc_id"), F.col("first.text_hash").alias("text_hash")).agg(
-        F.collect_list(F.struct("component", "blocks", "simhash", "first")).alias("wanted"))
+        F.collect_list(F.struct("component", "blocks", "simhash", "sketch", "first")).alias("wanted"))
     held = (rows.join(wanted, ["doc_id", "text_hash"])
             .select(F.inline(_with_lines("text", lambda lines: F.transform("wanted", lambda w: F.struct(
-                *(w[c].alias(c) for c in ("component", "blocks", "simhash", "first")),
+                *(w[c].alias(c) for c in ("component", "blocks", "simhash", "sketch", "first")),
                 F.get(lines, w["first"]["line"].cast("int")).alias("text"))))))
             .dropDuplicates(["first"])
             .withColumn("own", F.pmod(F.xxhash64("first"), "blocks").cast("int")))
-    # Small groups share a task; their hashes are too far apart to be compared with each other.
+    # Small groups share a task.
     packs = members.count() // PACK_LINES + 1
     pack = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(packs))).otherwise(F.col("component"))
     struct = classes.schema["first"].dataType.simpleString()

@@ -94,6 +94,23 @@ def text_words(texts: pa.Array) -> Words:
     return Words(hashes, np.searchsorted(offset, starts, "right") - 1, starts, data, offset)
 
 
+def letter_runs(words: Words, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``width`` bytes within the words of each part, whose first
+    word is at ``starts``, as if nothing separated the words; where each part's runs start;
+    and each part's bytes. A shorter part has one run."""
+    inside = _IN_WORD[words.data]
+    code = _CODE[words.data[inside]]
+    first = (np.cumsum(inside) - 1)[words.start[starts]]
+    ends = np.append(first[1:], len(code))
+    left = np.repeat(ends, ends - first) - np.arange(len(code))
+    total = np.zeros(len(code), np.uint64)
+    for k in range(min(width, len(code))):
+        total[:len(code) - k] += np.where(left[:len(code) - k] > k, code[k:] * _POWER[k], np.uint64(0))
+    whole = left >= width
+    whole[first] = True
+    return mix(total[whole]), np.cumsum(whole)[first] - 1, ends - first
+
+
 def pieces(column: pa.Array, most_bytes: int = 2 << 20, most_rows: int = 4096) -> Iterator[tuple[int, pa.Array]]:
     """Cut a column of texts into slices of bounded size, each with the index of
     its first row. A text above the bound gets a slice of its own."""

@@ -120,7 +120,24 @@ def test_each_line_stays_once(spark):
     found = {r.doc_id: (r.text, r.lines_removed) for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[1] == (rows[0][1], 0) and found[2] == ("***\nsecond", 1)
     assert found[4] == (None, 0) and found[5] == ("", 0) and found[None] == ("second", 0)
-    assert found[3][0].endswith("third")
+    assert found[3] == ("third", 1)
+
+
+def test_nearly_equal_lines_go(spark):
+    """Lines with changed words and an edit similarity of 0.8 at least, among others that have nothing in common."""
+    rng = np.random.default_rng(8)
+    rows, near = [], 0
+    for i in range(300):
+        words = ["".join(rng.choice(list("abcdefghijklmnoprstuvw"), 6)) for _ in range(rng.integers(8, 40))]
+        changed = set(rng.choice(len(words), max(1, len(words) // 8), replace=False))
+        other = ["changed" if k in changed else w for k, w in enumerate(words)]
+        a, b = " ".join(words), " ".join(other)
+        if line_dedup.edit_distance(a, b) <= 0.2 * max(len(a), len(b)):
+            near += 1
+            rows += [(i, a), (1000 + i, b)]
+    found = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert not any(r.lines_removed for r in found if r.doc_id < 1000)
+    assert sum(r.lines_removed for r in found) >= 0.98 * near > 200
 
 
 def test_pseudonyms_keep_format_and_links(spark):

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import bpe, exact_dedup, jaccard_join, language, line_dedup, mixing, pseudonyms, quality, sharding, vector_links
+from landfall.llm import (bpe, exact_dedup, jaccard_join, language, line_dedup, manifest, mixing, packing, pseudonyms, quality, sharding,
+                          token_links, vector_links)
 from landfall.sources.tables import table
 
 SHARDS = 8
@@ -17,6 +18,8 @@ KEY = "demonstration"
 WEIGHTS = {"clean": 0.98, "poor": 0.015, "toxic": 0.005}
 #: The probability from which a text counts as good.
 GOOD = 0.7
+#: Tokens of a training sequence, and the id that ends each document.
+SEQUENCE, END_ID = 2048, 1
 
 
 def tokenizer_path() -> str:
@@ -24,6 +27,11 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def ranks_path() -> str:
+    """The ranks of the same vocabulary."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def embedding_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate embeddings of the same label, at a cosine of 0.98 or more."""
     return vector_links.vector_links(table(spark, tables_dir, "embeddings")).select("vec_id", "n_links", "component_id", "kept")
@@ -89,3 +97,32 @@ def document_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of equal texts; the largest id of a group stays."""
     return exact_dedup.exact_copies(table(spark, tables_dir, "documents"))
+
+
+def document_token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = token_links.link_statistics(table(spark, tables_dir, "documents"), ranks_path(), pieces)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_shared")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return packing.pack_documents(table(spark, tables_dir, "documents"), ranks_path(), END_ID, SEQUENCE)
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A manifest of the documents by language, and for each document the digest of its
+    proof. One document in three is checked with its text in lower case, which must fail
+    unless the text had no capitals."""
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    leaf = lambda text: manifest.digest(*(manifest.framed(F.col(c)) for c in ("doc_id", "source", "lang", "n_chars")), manifest.framed(text))
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    rows = table(spark, tables_dir, "documents").select(
+        "doc_id", "lang", leaf(F.col("text")).alias("leaf"),
+        F.when(changed, leaf(F.translate("text", capitals, capitals.lower()))).alias("changed_leaf"))
+    proven = manifest.merkle_manifest(rows, "leaf", "lang", "doc_id")
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    return (proven.withColumn("folded_root", manifest.folded(F.coalesce("changed_leaf", "leaf"), F.col("proof")))
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+                    (F.col("folded_root") == F.col("root")).alias("verified")))

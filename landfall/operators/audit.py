@@ -160,6 +160,18 @@ def rows_per_bucket(per_file: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("files"), F.sum("row_count").cast("long").alias("rows")))
 
 
+def record_differences(expected: DataFrame, landed: DataFrame) -> DataFrame:
+    """Every distinct record that ``landed`` holds more or less often than ``expected``,
+    with both counts. All columns of ``landed`` count, and null equals null. Both sides are
+    combined in each task before the shuffle, so a record that is repeated very often costs
+    one row a task."""
+    columns = landed.columns
+    both = (expected.select(*columns, F.lit(1).alias("expected"), F.lit(0).alias("landed"))
+            .union(landed.select(*columns, F.lit(0), F.lit(1))))
+    return (both.groupBy(*columns).agg(F.sum("expected").alias("expected"), F.sum("landed").alias("landed"))
+            .where("expected <> landed"))
+
+
 # ------------------------------------------------------------------ by commit record
 
 def read_commit_log(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:

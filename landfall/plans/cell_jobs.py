@@ -52,10 +52,10 @@ NULL_IF_BLANK_SQL = "SELECT " + ", ".join(
 
 def parse_int(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantity of keyed rows as a strict int32."""
-    return R.parse_column(R.require_keys(cells(spark, tables_dir)), "Quantity", "int", "quantity")
+    return R.parse_column(R.require_keys(cells(spark, tables_dir)), "Quantity", "int", "quantity_int")
 
 
-PARSE_INT_SQL = (f"SELECT Quantity, {duck.int_value(duck.null_if_blank('Quantity'))} AS quantity "
+PARSE_INT_SQL = (f"SELECT Quantity, {duck.int_value(duck.null_if_blank('Quantity'))} AS quantity_int "
                  f"FROM ({duck.keyed()})")
 
 
@@ -113,10 +113,10 @@ MESSAGE_KEY_SQL = (f"SELECT InvoiceNo, CustomerID, coalesce({duck.null_if_blank(
 
 def safe_int(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lenient int of every Quantity cell: sign and digits within int32, untrimmed."""
-    return cells(spark, tables_dir).select("Quantity", C.safe_int("Quantity", T.StringType()).alias("quantity"))
+    return cells(spark, tables_dir).select("Quantity", C.safe_int("Quantity", T.StringType()).alias("quantity_int"))
 
 
-SAFE_INT_SQL = f"SELECT Quantity, {duck.int_value('Quantity')} AS quantity FROM invoice_cells"
+SAFE_INT_SQL = f"SELECT Quantity, {duck.int_value('Quantity')} AS quantity_int FROM invoice_cells"
 
 
 def safe_long(spark: SparkSession, tables_dir: str) -> DataFrame:

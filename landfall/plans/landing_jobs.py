@@ -14,6 +14,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from landfall import workspace
+from landfall.operators import audit
+from landfall.operators.avro_decode import decode_lenient
+from landfall.operators.records import sanitize_rename
 from landfall.plans import duck
 from landfall.schemas import RETAIL_WIRE, RETAIL_WIRE_TEXT_DATE
 from landfall.sources.messages import MessageTable
@@ -157,6 +160,22 @@ def reconcile_publish_land(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "partition int, messages bigint, malformed bigint, landed bigint")
 
 
+def verify_landing(spark: SparkSession, topic: MessageTable, landing: L.Landing) -> DataFrame:
+    """Compare a landing record by record with what its topic should have given: a row for
+    each distinct record that landed too often or too rarely, resends included in
+    ``expected``. The totals of missing and surplus rows are logged."""
+    decoded = decode_lenient(topic.read(spark), landing.schema, keep=[])
+    expected = sanitize_rename(decoded, landing.schema, names=landing.names) if landing.clean else decoded
+    path = workspace.fresh_dir(spark, "verify_landing")
+    audit.record_differences(expected, L.read_landed(spark, landing)).write.parquet(path)
+    found = spark.read.parquet(path)
+    more = F.col("landed") - F.col("expected")
+    missing, surplus = found.agg(F.coalesce(F.sum(F.greatest(-more, F.lit(0))), F.lit(0)),
+                                 F.coalesce(F.sum(F.greatest(more, F.lit(0))), F.lit(0))).first()
+    log.info("landing %s: %d rows are missing, %d are surplus", landing.output, missing, surplus)
+    return found
+
+
 def quarantine_malformed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set aside every message whose payload cannot be decoded, with its
     position, key, bytes and size, in a quarantine table, while the landing of

@@ -22,6 +22,7 @@ from landfall.schemas import (EVENT_WIRE, RETAIL_LANDED, RETAIL_WIRE, RETAIL_WIR
                               TYPED_ROW_NAMES)
 from landfall.sources.messages import MessageTable
 from landfall.sources.tables import table, table_path
+from landfall.streaming import revenue
 from landfall.streaming.drain import drain_to_parquet, print_to_console
 
 log = logging.getLogger(__name__)
@@ -138,17 +139,18 @@ INSPECT_PAYLOAD_SIZES_SQL = ("SELECT partition, \"offset\", 'len=' || CAST(octet
                              "FROM topic_messages")
 
 
-def inspect_decoded_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Debug view: each payload decoded strictly and printed as a summary line."""
-    decoded = D.decode_strict(_stream(spark, tables_dir, TOPIC), RETAIL_WIRE, keep=POSITION)
+def inspect_decoded_records(spark: SparkSession, topic: MessageTable) -> DataFrame:
+    """Debug view of a topic: each payload decoded strictly and printed as a summary line.
+    The first malformed payload fails the job."""
+    decoded = D.decode_strict(topic.read_stream(spark), RETAIL_WIRE, keep=POSITION)
     view = decoded.select(*POSITION, R.summary_line().alias("line"))
     return _with_console(spark, view, "inspect_decoded_records")
 
 
-def inspect_typed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Debug view through the typed row: strict decode, uncleaned typed columns
-    and the summary line."""
-    decoded = D.decode_strict(_stream(spark, tables_dir, TOPIC), RETAIL_WIRE, keep=POSITION)
+def inspect_typed_rows(spark: SparkSession, topic: MessageTable) -> DataFrame:
+    """Debug view of a topic through the typed row: strict decode, uncleaned typed
+    columns and the summary line."""
+    decoded = D.decode_strict(topic.read_stream(spark), RETAIL_WIRE, keep=POSITION)
     typed = R.typed_projection(decoded, keep=POSITION)
     n = TYPED_ROW_NAMES
     view = typed.select("*", C.record_summary(n["InvoiceNo"], n["StockCode"], n["Quantity"],
@@ -345,3 +347,33 @@ def delivery_delay_profile(spark: SparkSession, tables_dir: str, late_after_hour
             .select("partition", "dated_lines", F.col("q")[0].alias("p50_delay_minutes"),
                     F.col("q")[1].alias("p99_delay_minutes"), "max_delay_minutes", "late_lines",
                     (F.col("late_lines") / F.col("dated_lines")).alias("late_share")))
+
+
+def hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, sales and refunds per invoice hour and country, from a stream over the topic
+    that counts resent messages once."""
+    base = workspace.fresh_dir(spark, "hourly_revenue")
+    revenue.update_revenue(spark, _stream(spark, tables_dir, TOPIC), f"{base}/output", f"{base}/checkpoint")
+    return revenue.read_revenue(spark, f"{base}/output")
+
+
+def landing_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partition of the topic, how far the landing's committed position is behind the
+    newest message, in offsets and in messages. The newest commit counts, even if an
+    earlier one had reached further, as a restart can set the position back."""
+    at = ["topic", "partition"]
+    committed = table(spark, tables_dir, "landing_commits").groupBy(*at).agg(F.max_by("next_offset", "batch_id").alias("next_offset"))
+    messages = table(spark, tables_dir, TOPIC).select(*at, "offset").join(committed, at, "left")
+    open_ = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
+    ends = messages.groupBy(*at, "next_offset").agg(
+        F.max("offset").alias("newest_offset"), F.min("offset").alias("first"), F.count_if(open_).alias("pending"))
+    lag = F.greatest(F.col("newest_offset") + 1 - F.coalesce("next_offset", "first"), F.lit(0))
+    return ends.select(*at, "next_offset", "newest_offset", lag.alias("offset_lag"), "pending")
+
+
+LANDING_LAG_REPORT_SQL = (
+    "SELECT m.topic, m.partition, any_value(c.next_offset) AS next_offset, max(m.\"offset\") AS newest_offset, "
+    "greatest(max(m.\"offset\") + 1 - coalesce(any_value(c.next_offset), min(m.\"offset\")), 0) AS offset_lag, "
+    "CAST(count(*) FILTER (c.next_offset IS NULL OR m.\"offset\" >= c.next_offset) AS BIGINT) AS pending FROM topic_messages m "
+    "LEFT JOIN (SELECT topic, partition, arg_max(next_offset, batch_id) AS next_offset FROM landing_commits GROUP BY ALL) c "
+    "ON c.topic = m.topic AND c.partition = m.partition GROUP BY m.topic, m.partition")

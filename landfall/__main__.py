@@ -79,9 +79,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "audit":
         from landfall.operators import audit
         if args.orphans:
-            df = audit.orphan_files(spark, args.root)
+            df = audit.orphan_files(spark, args.root, audit.logged_files(spark, args.root))
         elif args.by_commit_log:
-            df = audit.committed_rows_per_file(spark, args.root)
+            df = audit.committed_rows_per_file(args.root, audit.logged_files(spark, args.root))
         else:
             df = audit.audit_landing(spark, args.root)
         rows = df.collect()

@@ -5,8 +5,7 @@ Two views of which files hold landed rows:
 * by name: every file below the root whose name
   starts with ``part-``, does not contain ``.inprogress`` and is not empty,
   whether or not any commit recorded it;
-* by commit record: only the files that the output's commit log
-  (``_spark_metadata``, written by Spark's file sink) lists.
+* by commit record: only the files that a table of commits names.
 
 Listing is Spark's parallel file listing (the ``binaryFile`` source, which
 reads no file content unless asked); row counts come from a Parquet scan that
@@ -21,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from landfall import workspace
+from landfall.sources import file_tree as tree
 
 FINISHED_PREFIX = "part-"
 UNFINISHED_MARK = ".inprogress"
@@ -94,15 +94,6 @@ def chosen_files(spark: SparkSession, root: str) -> DataFrame:
     return files.where(finished_by_name(F.col("name")) & (F.col("size") > 0))
 
 
-def _count_rows(spark: SparkSession, paths: list[str], prefix: str) -> DataFrame:
-    """Rows per file for the given Parquet files, reading no data columns."""
-    if not paths:
-        return spark.createDataFrame([], FILE_COUNTS)
-    scan = spark.read.format("parquet").load(paths).select(F.col("_metadata.file_path").alias("p"))
-    return (scan.groupBy("p").agg(F.count(F.lit(1)).alias("row_count"))
-            .select(_relative(F.col("p"), prefix).alias("file_path"), "row_count"))
-
-
 def finished_scan(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The rows of every finished file below ``root``, read straight from the
     root: file names are filtered on ``_metadata.file_name``, which Spark applies
@@ -174,79 +165,26 @@ def record_differences(expected: DataFrame, landed: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ by commit record
 
-def read_commit_log(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
-    """Entries ``(path, size, batch)`` of every file the output's commit log adds.
-
-    Spark never reads paths inside ``_spark_metadata`` as data, so the log is
-    read the way Spark's own sink-log reader does it: on the driver, through
-    Hadoop's FileSystem. It is metadata, one line per committed file, and
-    compaction keeps the number of log files small.
-    """
-    import json
-
-    log_dir = f"{root.rstrip('/')}/{COMMIT_LOG}"
-    entries = []
-    for name in workspace.list_names(spark, log_dir):
-        head = name.split(".")[0]
-        if not head.isdigit() or name.endswith(".tmp"):
-            continue
-        text = workspace.read_text(spark, f"{log_dir}/{name}") or ""
-        for line in text.splitlines()[1:]:
-            if not line.strip():
-                continue
-            e = json.loads(line)
-            if e.get("action", "add") == "add" and not e.get("isDir", False):
-                entries.append((e["path"], int(e.get("size", 0)), int(head)))
-    return entries
-
-
-def commit_log(spark: SparkSession, root: str) -> DataFrame:
-    """Files recorded by the output's commit log: ``file_path`` (relative),
-    ``committed_batch`` (the first batch that lists it) and ``size``."""
-    schema = "file_path string, committed_batch bigint, size bigint"
-    entries = read_commit_log(spark, root)
-    if not entries:
-        return spark.createDataFrame([], schema)
-    prefix = _root_prefix(spark, root)
-    raw = spark.createDataFrame(entries, "path string, size bigint, batch bigint")
-    return (raw.groupBy(_relative(F.col("path"), prefix).alias("file_path"))
-            .agg(F.min("batch").alias("committed_batch"), F.max("size").alias("size")))
-
-
-def committed_rows_per_file(spark: SparkSession, root: str) -> DataFrame:
-    """Rows in each file the commit log records (0 for empty files). Only the
-    logged files are read, so files outside every commit never count."""
-    logged = commit_log(spark, root).cache()
-    prefix = _root_prefix(spark, root) if workspace.path_exists(spark, root) else "/"
-    entries = {e[0] for e in read_commit_log(spark, root) if e[1] > 0}
-    counts = _count_rows(spark, sorted(entries), prefix)
-    return (logged.join(counts, "file_path", "left")
-            .select("file_path", "committed_batch",
-                    F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")))
-
-
-def orphan_files(spark: SparkSession, root: str) -> DataFrame:
-    """Files with finished names that no commit recorded: what a name-based audit
-    counts and a commit-based reader ignores. ``kind`` is ``parquet``,
-    ``zero_bytes`` or ``garbage`` (no Parquet magic); ``row_count`` counts the
-    rows of parquet orphans (0 for the others)."""
-    files = list_files(spark, root, include_empty=True).where(finished_by_name(F.col("name")))
-    logged = commit_log(spark, root).select("file_path")
-    orphans = files.join(logged, "file_path", "left_anti")
-    candidates = [r["path"] for r in orphans.where(F.col("size") >= 12).select("path").collect()]
-    if candidates:
-        magic = (spark.read.format("binaryFile").load(candidates)
-                 .select(_plain_path(F.col("path")).alias("plain"), ((F.substring("content", 1, 4) == F.lit(b"PAR1"))
-                         & (F.substring("content", -4, 4) == F.lit(b"PAR1"))).alias("is_parquet")))
-    else:
-        magic = spark.createDataFrame([], "plain string, is_parquet boolean")
-    kinds = orphans.withColumn("plain", _plain_path(F.col("path"))).join(magic, "plain", "left").select(
-        "path", "file_path",
-        F.when(F.col("size") == 0, F.lit("zero_bytes"))
-        .when(F.coalesce("is_parquet", F.lit(False)), F.lit("parquet"))
-        .otherwise(F.lit("garbage")).alias("kind")).cache()
-    prefix = _root_prefix(spark, root) if workspace.path_exists(spark, root) else "/"
-    parquet_paths = [r["path"] for r in kinds.where(F.col("kind") == "parquet").select("path").collect()]
-    counts = _count_rows(spark, parquet_paths, prefix)
-    return (kinds.join(counts, "file_path", "left")
-            .select("file_path", "kind", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")))
+def logged_files(spark: SparkSession, root: str) -> DataFrame:
+    """``file_path`` (below the root) of the files with rows that a stream has committed to
+    ``root``, as Spark's own reader of such an output sees them."""
+    if not workspace.path_exists(spark, f"{root}/{COMMIT_LOG}"):
+        return spark.createDataFrame([], "file_path string")
+    return (spark.read.parquet(root).select(_relative(F.col("_metadata.file_path"), _root_prefix(spark, root)).alias("file_path"))
+            .distinct())
+
+
+def committed_rows_per_file(root: str, committed: DataFrame) -> DataFrame:
+    """``committed``, a table of recorded files (``file_path`` below the root), with the
+    ``row_count`` of each, read from its footer; 0 for files that are empty or not Parquet.
+    Files outside the record never count."""
+    return tree.with_footers(committed, root).drop("kind")
+
+
+def orphan_files(spark: SparkSession, root: str, committed: DataFrame) -> DataFrame:
+    """Files with finished names that ``committed`` does not name: what a name-based audit
+    counts and a commit-based reader ignores. ``kind`` is ``parquet``, ``zero_bytes`` or
+    ``garbage``; ``row_count`` counts the rows of Parquet files (0 for the others)."""
+    named = tree.list_tree(spark, root).where(finished_by_name(F.regexp_extract("file_path", r"([^/]*)$", 1)))
+    orphans = named.join(committed.select("file_path"), "file_path", "left_anti")
+    return tree.with_footers(orphans.select("file_path"), root)

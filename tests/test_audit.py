@@ -81,12 +81,11 @@ def test_commit_log_audit_and_orphans(spark, scratch):
          .trigger(availableNow=True).start(out))
     q.awaitTermination()
     write_rows(f"{out}/part-orphan-0", 10)
-    committed = audit.committed_rows_per_file(spark, out).collect()
-    assert sum(r["row_count"] for r in committed) == 20
-    assert all(r["committed_batch"] == 0 for r in committed)
+    logged = audit.logged_files(spark, out)
+    assert sum(r["row_count"] for r in audit.committed_rows_per_file(out, logged).collect()) == 20
     by_name = audit.total_rows(spark, audit.rows_per_file(spark, out)).first()[0]
     assert by_name == 30
-    orphans = [tuple(r) for r in audit.orphan_files(spark, out).collect()]
+    orphans = [tuple(r) for r in audit.orphan_files(spark, out, logged).collect()]
     assert orphans == [("part-orphan-0", "parquet", 10)]
     assert workspace.path_exists(spark, out)
     assert spark.read.parquet(out).where(F.col("invoiceNo").isNotNull()).count() == 20

@@ -31,7 +31,8 @@ from landfall.schemas import CSV_COLUMNS
 
 ENCODING = "ISO-8859-1"
 # A record: quoted cells (doubled quotes inside) or runs of anything but quotes and line ends.
-RECORD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^"\r\n]++)++'
+# A carriage return ends a record only before a line feed.
+RECORD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^"\r\n]++|\r(?!\n))++'
 # A cell after its leading comma: a quoted cell or a run of anything but commas and quotes.
 CELL = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 STRICT_CELLS = {"Quantity": "int", "InvoiceDate": "date", "UnitPrice": "double"}
@@ -51,7 +52,8 @@ def _unquote(cell: Column) -> Column:
     return F.nullif(value, F.lit(""))
 
 
-def _cells(record: Column) -> Column:
+def split_cells(record: Column) -> Column:
+    """The unquoted cells of one record; empty ones are null."""
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CELL), 1), _unquote)
 
 
@@ -68,8 +70,8 @@ def parse_uploads(uploads: DataFrame, columns=CSV_COLUMNS) -> DataFrame:
     parsed = uploads.select(
         "upload_id", "file_name",
         (F.pmod(quotes, F.lit(2)) == 1).alias("__odd_quotes"),
-        _cells(F.try_element_at(all_records, F.lit(1))).alias("header"),
-        F.transform(F.slice(all_records, 2, 1 << 30), _cells).alias("records"),
+        split_cells(F.try_element_at(all_records, F.lit(1))).alias("header"),
+        F.transform(F.slice(all_records, 2, 1 << 30), split_cells).alias("records"),
     )
     positions = [F.array_position(F.col("header"), F.lit(c)).cast("int").alias(f"__pos_{c}") for c in columns]
     parsed = parsed.select("*", *positions)

@@ -2,8 +2,10 @@
 
     python -m landfall load   UPLOADS_DIR MESSAGES_DIR           # CSV uploads -> message table
     python -m landfall land   MESSAGES OUTPUT CHECKPOINT [--every 5] [--max-files N]
-    python -m landfall replay MESSAGES POSITIONS OUTPUT CHECKPOINT
+    python -m landfall replay MESSAGES POSITIONS OUTPUT CHECKPOINT END_POSITIONS
     python -m landfall archive MESSAGES OUTPUT CHECKPOINT        # text-date topic, strict, bucket-0
+    python -m landfall erase  ROOT CUSTOMER...                  # for good, in every file
+    python -m landfall compact ROOT NEW_ROOT [--rows-per-file N]
     python -m landfall audit  ROOT [--by-commit-log] [--orphans]
 
 MESSAGES may also be ``kafka:TOPIC@BOOTSTRAP_SERVERS``. Run it with
@@ -15,6 +17,7 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
+import time
 
 from pyspark.sql import SparkSession
 
@@ -44,10 +47,18 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("positions", help="Parquet table of topic, partition, next_offset")
     p.add_argument("output")
     p.add_argument("checkpoint")
+    p.add_argument("end_positions", help="new Parquet table for the positions where this replay ends")
     p = sub.add_parser("archive", help="archive the text-date topic strictly into bucket-0")
     p.add_argument("messages")
     p.add_argument("output")
     p.add_argument("checkpoint")
+    p = sub.add_parser("erase", help="remove the rows of given customers from every file of a landing")
+    p.add_argument("root")
+    p.add_argument("customers", nargs="+")
+    p = sub.add_parser("compact", help="merge the committed files of a landing into few large ones under a new root")
+    p.add_argument("root")
+    p.add_argument("new_root")
+    p.add_argument("--rows-per-file", type=int, default=1_000_000)
     p = sub.add_parser("audit", help="count rows per finished file of a landing root")
     p.add_argument("root")
     p.add_argument("--by-commit-log", action="store_true")
@@ -60,7 +71,7 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "load":
         from landfall.plans.upload_jobs import load_csv_to_messages_at
-        print(f"published {load_csv_to_messages_at(spark, args.uploads, args.messages)} messages")
+        print(f"published {load_csv_to_messages_at(spark, args.uploads, _table(args.messages))} messages")
     elif args.command in ("land", "replay", "archive"):
         table = _table(args.messages)
         if args.command == "archive":
@@ -69,13 +80,21 @@ def main(argv: list[str] | None = None) -> int:
                                 clean=False, strict=True, directory="bucket-0")
         else:
             landing = L.Landing(args.output, args.checkpoint)
-        stream = table.read_stream(spark, max_files_per_trigger=getattr(args, "max_files", None))
-        if args.command == "replay":
-            stream = L.from_positions(stream, spark.read.parquet(args.positions))
         trigger = {"processingTime": f"{args.every} seconds"} if getattr(args, "every", None) else None
-        run = L.run_landing(spark, stream, landing, trigger=trigger)
+        if args.command == "replay":
+            run = L.replay(spark, table, spark.read.parquet(args.positions), landing, int(time.time()), args.end_positions)
+        else:
+            run = L.run_landing(spark, table.read_stream(spark, max_files_per_trigger=getattr(args, "max_files", None)), landing, trigger=trigger)
         print(f"{run.messages} messages, {run.malformed} malformed dropped, {run.written} rows written "
               f"in {len(run.batches)} micro-batches")
+    elif args.command in ("erase", "compact"):
+        from landfall.operators import audit, upkeep
+        if args.command == "erase":
+            report = upkeep.erase_rows(spark, args.root, "customerId", args.customers)
+        else:
+            report = upkeep.compact_landing(spark, args.root, audit.logged_files(spark, args.root), args.new_root, args.rows_per_file)
+        for r in report.toLocalIterator():
+            print(", ".join(f"{k}={v}" for k, v in r.asDict().items()))
     elif args.command == "audit":
         from landfall.operators import audit
         if args.orphans:

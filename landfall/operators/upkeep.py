@@ -24,13 +24,17 @@ GROUP_ROWS = 1 << 17
 _STREAM_LOG = "_spark_metadata"
 
 
-def _without(source: pa.NativeFile, column: str, values: pa.Array, codec: str | None = None):
+#: Ways to write a file that must not grow: the second has the least overhead.
+_SMALL = ({"compression": "zstd"}, {"compression": "zstd", "use_dictionary": False, "write_statistics": False, "store_schema": False})
+
+
+def _without(source: pa.NativeFile, column: str, values: pa.Array, **options):
     """Writes the rows of a Parquet file but those with one of the values, one row group at a
-    time, compressed as before or with ``codec``."""
+    time, compressed as before or as the options say."""
     def write(out: pa.NativeFile) -> None:
         file = pq.ParquetFile(source)
         before = file.metadata.row_group(0).column(0).compression.lower()
-        with pq.ParquetWriter(out, file.schema_arrow, compression=codec or before.replace("uncompressed", "none")) as writer:
+        with pq.ParquetWriter(out, file.schema_arrow, **{"compression": before.replace("uncompressed", "none"), **options}) as writer:
             for i in range(file.num_row_groups):
                 rows = file.read_row_group(i)
                 writer.write_table(rows.filter(pc.invert(pc.is_in(rows[column], values))))
@@ -85,8 +89,11 @@ def erase_rows(spark: SparkSession, root: str, column: str, values: list[str]) -
                     if not keep_size:
                         tree.replace(system, f"{base}/{path}", new, _without(old, column, wanted))
                         continue
-                    with system.open_output_stream(new) as out:
-                        _without(old, column, wanted, "zstd")(out)  # small enough for the old size
+                    for options in _SMALL:
+                        with system.open_output_stream(new) as out:
+                            _without(old, column, wanted, **options)(out)
+                        if system.get_file_info(new).size <= size:
+                            break
                 with system.open_input_file(new) as smaller:
                     if smaller.size() > size:
                         raise ValueError(f"{path} can't keep its {size} bytes without the removed rows")

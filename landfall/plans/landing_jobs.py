@@ -129,10 +129,8 @@ def replay_from_position(spark: SparkSession, tables_dir: str, savepoint_id: int
     positions = savepoints.where(F.col("savepoint_id") == F.lit(savepoint_id))
     landing = new_landing(spark, "replay_from_position")
     topic = topic_table(tables_dir)
-    L.run_landing(spark, L.from_positions(topic.read_stream(spark), positions), landing)
     next_id = savepoints.agg(F.max("savepoint_id")).first()[0] + 1
-    L.end_positions(L.from_positions(topic.read(spark), positions), next_id).write.mode("error").parquet(
-        landing.output + "-positions")
+    L.replay(spark, topic, positions, landing, next_id, f"{landing.output}-positions")
     return L.read_landed(spark, landing)
 
 
@@ -147,17 +145,23 @@ def landing_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_publish_land(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per topic partition: messages read, malformed payloads dropped and rows
-    landed, all counted by the landing query itself."""
+    """Per topic partition: messages read and malformed payloads dropped, as the landing
+    query counted them, and the rows that its output holds. A row lost on the way to the
+    output shows as a gap."""
     topic = topic_table(tables_dir)
     partitions = sorted(r[0] for r in topic.read(spark).select("partition").distinct().collect())
-    landing = new_landing(spark, "reconcile_publish_land")
+    landing = new_landing(spark, "reconcile_publish_land", keep=("partition",))
     run = L.run_landing(spark, topic.read_stream(spark), landing, partitions=partitions)
-    rows = []
-    for p in partitions:
-        total = {k: sum(b.get(f"{k}_{p}", 0) for b in run.batches) for k in ("messages", "malformed", "written")}
-        rows.append((p, total["messages"], total["malformed"], total["written"]))
-    return spark.createDataFrame(rows, "partition int, messages bigint, malformed bigint, landed bigint")
+    return reconciled(spark, landing, run, partitions)
+
+
+def reconciled(spark: SparkSession, landing: L.Landing, run: L.LandingRun, partitions: list[int]) -> DataFrame:
+    """The counts of a run beside the rows of its output, which must hold ``partition``."""
+    total = lambda name: sum(b.get(name, 0) for b in run.batches)
+    counted = spark.createDataFrame([(p, total(f"messages_{p}"), total(f"malformed_{p}")) for p in partitions],
+                                    "partition int, messages bigint, malformed bigint")
+    landed = spark.read.parquet(landing.sink_path).groupBy("partition").agg(F.count("*").alias("landed"))
+    return counted.join(landed, "partition", "left").select("partition", "messages", "malformed", F.coalesce("landed", F.lit(0)).alias("landed"))
 
 
 def verify_landing(spark: SparkSession, topic: MessageTable, landing: L.Landing) -> DataFrame:

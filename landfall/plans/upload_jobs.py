@@ -84,10 +84,11 @@ def load_csv_files(spark: SparkSession, uploads_df: DataFrame, target: MessageTa
     return published
 
 
-def load_csv_to_messages_at(spark: SparkSession, location: str, destination: str) -> int:
-    """Entry point: load the CSV files under ``location`` into the message table
-    at ``destination``, appending."""
-    return load_csv_files(spark, U.read_upload_folder(spark, location), MessageTable(destination))
+def load_csv_to_messages_at(spark: SparkSession, location: str, destination: str | MessageTable) -> int:
+    """Entry point: load the CSV files under ``location`` into a message table or topic,
+    appending. A broker's topic gets key and value only."""
+    target = destination if isinstance(destination, MessageTable) else MessageTable(destination)
+    return load_csv_files(spark, U.read_upload_folder(spark, location), target)
 
 
 def load_csv_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ from landfall import workspace
 from landfall.operators.avro_decode import VALID, decode_payloads
 from landfall.operators.records import sanitize_rename
 from landfall.schemas import LANDED_NAMES, RETAIL_WIRE
+from landfall.sources.messages import MessageTable
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +73,8 @@ class Landing:
 
     ``schema`` is the wire record, ``names`` maps wire names to landed names,
     ``bucket`` chooses each row's directory (default: the wall-clock hour) and
-    ``clean`` switches between the cleaning landing and a verbatim archive.
+    ``clean`` switches between the cleaning landing and a verbatim archive. The message
+    columns in ``keep`` land beside the record, for checks of what was written.
     """
 
     output: str
@@ -83,6 +85,7 @@ class Landing:
     clean: bool = True
     strict: bool = False
     directory: str | None = None
+    keep: tuple[str, ...] = ()
 
     @property
     def sink_path(self) -> str:
@@ -110,8 +113,16 @@ def land_records(messages: DataFrame, landing: Landing,
         bucket = F.lit(landing.directory)
     else:
         bucket = landing.bucket if landing.bucket is not None else wall_clock_bucket()
-    extra = ["partition"] if partitions else []
+    extra = list(dict.fromkeys([*landing.keep, *(["partition"] if partitions else [])]))
     staged = messages.select(F.col("value"), bucket.alias(BUCKET), *extra)
+    if landing.directory is None and landing.bucket is not None:
+        # Buckets taken from the data: a backfill spans thousands of hours, a
+        # live batch a few hot ones. Range-partitioning on (bucket, payload hash)
+        # gives each task a contiguous slice, so a batch writes about
+        # tasks + buckets files instead of tasks x buckets, and a hot bucket is
+        # still split over many tasks by the hash. It comes before the decoder,
+        # since sampling the ranges runs everything below it twice.
+        staged = staged.repartitionByRange(F.col(BUCKET), F.xxhash64("value"))
     decoded = decode_payloads(staged, landing.schema, keep=[BUCKET] + extra)
     metrics = [
         F.count(F.lit(1)).alias("messages"),
@@ -130,20 +141,10 @@ def land_records(messages: DataFrame, landing: Landing,
     else:
         kept = counted.where(F.col(VALID))
     if landing.clean:
-        out = sanitize_rename(kept, landing.schema, names=landing.names, keep=[BUCKET])
+        out = sanitize_rename(kept, landing.schema, names=landing.names, keep=[BUCKET, *landing.keep])
     else:
-        out = kept.select(*[F.col(f.name) for f in landing.schema.fields], F.col(BUCKET))
-    if landing.directory is not None:
-        return out.drop(BUCKET)
-    if landing.bucket is not None:
-        # Buckets taken from the data: a backfill spans thousands of hours, a
-        # live batch a few hot ones. Range-partitioning on (bucket, row hash)
-        # gives each task a contiguous slice, so a batch writes about
-        # tasks + buckets files instead of tasks x buckets, and a hot bucket is
-        # still split over many tasks by the hash.
-        row_hash = F.xxhash64(*[c for c in out.columns if c != BUCKET])
-        out = out.repartitionByRange(F.col(BUCKET), row_hash)
-    return out
+        out = kept.select(*[F.col(f.name) for f in landing.schema.fields], F.col(BUCKET), *landing.keep)
+    return out.drop(BUCKET) if landing.directory is not None else out
 
 
 def _sink_log_batches(spark: SparkSession, output: str) -> list[str]:
@@ -305,21 +306,30 @@ def read_landed_with_bucket(spark: SparkSession, landing: Landing) -> DataFrame:
 
 # ------------------------------------------------------------------ positions
 
-def from_positions(messages: DataFrame, positions: DataFrame, max_positions: int = 1_000_000) -> DataFrame:
+def _all(conditions: list[Column], default: bool) -> Column:
+    """All conditions, joined as a flat tree, however many there are."""
+    while len(conditions) > 1:
+        conditions = [a & b for a, b in zip(conditions[::2], conditions[1::2])] + conditions[len(conditions) & ~1:]
+    return conditions[0] if conditions else F.lit(default)
+
+
+def _before(positions: DataFrame) -> list[Column]:
+    """For each saved position (one for each partition of a topic), whether a message comes
+    before it. Comparisons with constants reach the Parquet scan, which skips row groups."""
+    rows = positions.select("topic", "partition", "next_offset").collect()
+    return [(F.col("topic") == r[0]) & (F.col("partition") == r[1]) & (F.col("offset") < r[2]) for r in rows]
+
+
+def from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Messages at or after saved per-partition positions (``topic, partition,
     next_offset``); partitions without a position start at their earliest
-    offset. Works on streams (a stream-static join) and on batches.
+    offset. Works on streams and on batches."""
+    return messages.where(_all([~before for before in _before(positions)], True))
 
-    A position set holds one row per topic partition, so it is small; its size
-    is checked before it is broadcast, and every message meets at most one row.
-    """
-    n = positions.count()
-    if n > max_positions:
-        raise ValueError(f"{n} saved positions exceed the bound of {max_positions}")
-    pos = (positions.select("topic", "partition", F.col("next_offset").alias("__next"))
-           .dropDuplicates(["topic", "partition"]))
-    joined = messages.join(F.broadcast(pos), ["topic", "partition"], "left")
-    return joined.where(F.col("__next").isNull() | (F.col("offset") >= F.col("__next"))).drop("__next")
+
+def until_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """Messages before saved positions; partitions without a position have none."""
+    return messages.where(~_all([~before for before in _before(positions)], True))
 
 
 def kafka_starting_offsets(positions: DataFrame) -> str:
@@ -330,10 +340,33 @@ def kafka_starting_offsets(positions: DataFrame) -> str:
     return json.dumps(spec)
 
 
-def end_positions(messages: DataFrame, savepoint_id: int) -> DataFrame:
+def end_positions(messages: DataFrame, savepoint_id: int, start: DataFrame | None = None) -> DataFrame:
     """Positions after the given messages: per topic partition, the first offset
-    not yet consumed. Saved as a table, they start later replays."""
-    return (messages.groupBy("topic", "partition")
-            .agg((F.max("offset") + F.lit(1)).alias("next_offset"))
+    not yet consumed. Saved as a table, they start later replays. A partition without
+    newer messages keeps its position from ``start``."""
+    at = ["topic", "partition"]
+    ends = messages.select(*at, (F.col("offset") + 1).alias("next_offset"))
+    if start is not None:
+        ends = ends.union(start.select(*at, "next_offset"))
+    return (ends.groupBy(*at).agg(F.max("next_offset").alias("next_offset"))
             .select(F.lit(savepoint_id).cast("long").alias("savepoint_id"),
-                    F.current_timestamp().alias("taken_at"), "topic", "partition", "next_offset"))
+                    F.current_timestamp().alias("taken_at"), *at, "next_offset"))
+
+
+def replay(spark: SparkSession, topic: MessageTable, positions: DataFrame, landing: Landing, savepoint_id: int,
+           end_path: str, trigger: dict | None = None, max_files_per_trigger: int | None = None) -> LandingRun:
+    """Land what lies between saved positions and the topic's end, and save that end at
+    ``end_path`` for the next replay.
+
+    The end is fixed first, so messages that arrive meanwhile are left to the next replay
+    and land once. A replay that is run again keeps the end that it has saved."""
+    if not workspace.path_exists(spark, f"{end_path}/_SUCCESS"):
+        end_positions(from_positions(topic.read(spark), positions), savepoint_id, positions).write.mode("overwrite").parquet(end_path)
+    ends = spark.read.parquet(end_path)
+    offsets = None
+    if topic.transport == "kafka":
+        # The broker wants a position for every partition; earliest is -2.
+        known = positions.select("topic", "partition", "next_offset")
+        offsets = kafka_starting_offsets(known.union(ends.join(known, ["topic", "partition"], "left_anti").select("topic", "partition", F.lit(-2))))
+    stream = topic.read_stream(spark, starting_offsets=offsets, max_files_per_trigger=max_files_per_trigger)
+    return run_landing(spark, until_positions(from_positions(stream, positions), ends), landing, trigger)

@@ -23,3 +23,7 @@ def test_load_land_audit(spark, scratch, capsys):
     assert "file_path=None, row_count=2" in out
     assert main(["audit", f"{base}/out", "--orphans"]) == 0
     assert "no finished files" in capsys.readouterr().out
+    assert main(["erase", f"{base}/out", "7"]) == 0
+    assert "removed_rows=1" in capsys.readouterr().out
+    assert main(["compact", f"{base}/out", f"{base}/merged"]) == 0
+    assert "rows=1, files_before=1, files_after=1" in capsys.readouterr().out

@@ -127,6 +127,62 @@ def test_replay_from_positions(spark, scratch, topic):
     assert ends == {(0, 5), (1, 2)}
 
 
+def test_replays_in_a_row_land_each_message_once(spark, scratch, topic):
+    topic.publish(messages(spark, RECORDS[:3], partition=0))
+    topic.publish(messages(spark, RECORDS[:1], partition=1))
+    positions = spark.createDataFrame([("t", 0, 1), ("t", 7, 4)], "topic string, partition int, next_offset bigint")
+    landings = [L.Landing(output=f"{scratch}/out{i}", checkpoint=f"{scratch}/ck{i}") for i in range(3)]
+    L.end_positions(L.from_positions(topic.read(spark), positions), 1, positions).write.parquet(f"{scratch}/end0")
+    topic.publish(messages(spark, RECORDS[3:], first_offset=3, partition=0))  # arrives after the end was fixed
+    topic.publish(messages(spark, RECORDS[:2], partition=2))
+    counts = []
+    for i, landing in enumerate(landings):
+        start = positions if i == 0 else spark.read.parquet(f"{scratch}/end{i - 1}")
+        counts.append(L.replay(spark, topic, start, landing, i, f"{scratch}/end{i}").written)
+        assert L.read_landed(spark, landing).count() == counts[-1]
+    assert counts == [2 + 1, 2 + 2, 0]
+    ends = {(r.partition, r.next_offset) for r in spark.read.parquet(f"{scratch}/end2").collect()}
+    assert ends == {(0, 5), (1, 1), (2, 2), (7, 4)}
+
+
+def test_saved_offsets_reach_the_scan(spark, topic):
+    topic.publish(messages(spark, RECORDS))
+    positions = spark.createDataFrame([("t", p, 3) for p in range(300)], "topic string, partition int, next_offset bigint")
+    found = L.from_positions(topic.read(spark), positions)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(offset,3)" in plan and "Join" not in plan and "Exchange" not in plan
+    assert found.count() == 2 and L.until_positions(topic.read(spark), positions).count() == 3
+
+
+def test_timed_commits_land_in_several_batches(spark, scratch, topic):
+    for i, record in enumerate(RECORDS):
+        topic.publish(messages(spark, [record], first_offset=i))
+    landing = new_landing(scratch)
+    run = L.run_landing(spark, topic.read_stream(spark, max_files_per_trigger=1), landing, trigger={"processingTime": "1 second"})
+    assert len([b for b in run.batches if b["written"]]) >= 3 and run.written == 5
+    assert landed(spark, landing) == EXPECTED
+
+
+def test_hourly_counts_are_exact(spark, scratch, topic):
+    topic.publish(messages(spark, RECORDS, damaged=[b""]))
+    landing = new_landing(scratch, bucket=L.hour_bucket(F.timestamp_seconds(F.col("offset") * 3600)))
+    run = L.run_landing(spark, topic.read_stream(spark), landing)
+    assert (run.messages, run.malformed, run.written) == (6, 1, 5)
+    assert L.read_landed_with_bucket(spark, landing).select("bucket").distinct().count() == 5
+
+
+def test_a_lost_row_shows_as_a_gap(spark, scratch, topic):
+    from landfall.plans.landing_jobs import reconciled
+    topic.publish(messages(spark, RECORDS, partition=0, damaged=[b""]))
+    topic.publish(messages(spark, RECORDS[:2], partition=1))
+    landing = new_landing(scratch, keep=("partition",))
+    run = L.run_landing(spark, topic.read_stream(spark), landing, partitions=[0, 1])
+    assert {tuple(r) for r in reconciled(spark, landing, run, [0, 1]).collect()} == {(0, 6, 1, 5), (1, 2, 0, 2)}
+    other = L.Landing(output=f"{scratch}/partly", checkpoint="unused")
+    spark.read.parquet(landing.output).where("partition = 0").write.parquet(other.output)
+    assert {tuple(r) for r in reconciled(spark, other, run, [0, 1]).collect()} == {(0, 6, 1, 5), (1, 2, 0, 0)}
+
+
 def test_kafka_starting_offsets(spark):
     positions = spark.createDataFrame([("t", 0, 3), ("t", 1, 7)], "topic string, partition int, next_offset bigint")
     assert L.kafka_starting_offsets(positions) == '{"t": {"0": 3, "1": 7}}'

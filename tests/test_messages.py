@@ -28,3 +28,24 @@ def test_kafka_transport_uses_the_kafka_source(spark):
     assert table.kafka_options["kafka.bootstrap.servers"] == "broker:9092"
     with pytest.raises(Exception, match="(?i)kafka"):
         table.read_stream(spark, max_per_trigger=1000)
+
+
+class _Recorder:
+    """Stands in for a DataFrame and its writer, and keeps what it is told."""
+
+    def __init__(self):
+        self.calls = []
+
+    def __getattr__(self, name):
+        if name == "write":
+            return self
+        return lambda *args: self.calls.append((name, *args)) or self
+
+
+def test_publishing_to_a_broker_sends_keys_and_values_safely():
+    messages = _Recorder()
+    kafka_table("retail", "broker:9092", **{"kafka.security.protocol": "SSL"}).publish(messages)
+    assert messages.calls[0] == ("select", "key", "value") and messages.calls[-1] == ("save",)
+    assert {c[1:] for c in messages.calls if c[0] == "option"} == {
+        ("topic", "retail"), ("kafka.acks", "all"), ("kafka.linger.ms", "50"), ("kafka.bootstrap.servers", "broker:9092"),
+        ("kafka.security.protocol", "SSL")}

@@ -79,27 +79,36 @@ def _rows(column: pa.Array, width: int) -> np.ndarray:
     return np.frombuffer(column.buffers()[2], np.uint8)[start:start + len(column) * width].reshape(-1, width)
 
 
+#: Bytes of a sketch: the keys in full, of the other hashes the lowest byte.
+SKETCH = 4 * KEYS + HASHES - KEYS
 _SALT = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64))
 
 
 def sketches(words: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each line, whose first word is at ``starts``, its letters and digits and its lowest hashes."""
+    """For each line, whose first word is at ``starts``, its letters and digits and the sketch of its lowest hashes."""
     runs, first, size = letter_runs(words, starts, RUN)
     short = runs.astype(np.uint32)
     lowest = [np.minimum.reduceat((short ^ shift.astype(np.uint32)) * (factor | np.uint64(1)).astype(np.uint32), first)
               for factor, shift in _SALT.reshape(-1, 2)]
-    return size, np.stack(lowest, axis=1)
+    keys, rest = np.stack(lowest[:KEYS], axis=1), np.stack(lowest[KEYS:], axis=1).astype(np.uint8)
+    return size, np.concatenate((keys.view(np.uint8), rest), axis=1)
+
+
+def _marks(sketch: np.ndarray) -> np.ndarray:
+    """The lowest byte of each hash."""
+    return np.concatenate((sketch[:, :4 * KEYS:4], sketch[:, 4 * KEYS:]), axis=1)
 
 
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each line and each hash that brings lines together."""
     for batch in batches:
-        lowest = _rows(batch.column("sketch"), 4 * HASHES).view(np.uint32)
-        key = lowest[:, :KEYS].astype(np.int64) | np.arange(KEYS, dtype=np.int64) << 32
+        sketch = _rows(batch.column("sketch"), SKETCH)
+        lowest = np.ascontiguousarray(sketch[:, :4 * KEYS]).view(np.uint32)
+        key = lowest.astype(np.int64) | np.arange(KEYS, dtype=np.int64) << 32
         again = pa.array(np.repeat(np.arange(len(lowest)), KEYS))
         yield pa.RecordBatch.from_arrays(
             [pa.array(key.ravel()), *(batch.column(c).take(again) for c in ("simhash", "size")),
-             _binary(np.repeat(lowest.astype(np.uint8), KEYS, axis=0))], names=["key", "simhash", "size", "marks"])
+             _binary(np.repeat(_marks(sketch), KEYS, axis=0))], names=["key", "simhash", "size", "marks"])
 
 
 def _near(marks: np.ndarray, others: np.ndarray, hashes: np.ndarray, other_hashes: np.ndarray) -> np.ndarray:
@@ -196,7 +205,7 @@ def _link(threshold: float):
     def link(block: pa.Table) -> pa.Table:
         texts = [" ".join(t.lower().split()) for t in block.column("text").to_pylist()]
         hashes = block.column("simhash").to_numpy().view(np.uint64)
-        marks = _rows(block.column("sketch").combine_chunks(), 4 * HASHES).view(np.uint32).astype(np.uint8)
+        marks = _marks(_rows(block.column("sketch").combine_chunks(), SKETCH))
         group = block.column("component").to_numpy()
         own = block.column("own").to_numpy()
         across = block.column("i")[0].as_py() != block.column("j")[0].as_py()

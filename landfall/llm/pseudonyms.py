@@ -19,11 +19,13 @@ from landfall.llm.tables import unused
 ROUNDS = 10
 #: What may be personal data. Repeats are bounded or possessive, so each word is read once.
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,8}"
-SECRET = r"(?<![\p{L}\p{N}])(?:api[_-]?key|access[_-]?key|secret|token|password)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9+/_=-]{16,512}"
+SECRET = r"(?<![\p{L}\p{N}])(?:api[_-]?key|access[_-]?key|secret|token|password)\s{0,3}[=:]\s{0,3}[\"']?(?=[A-Za-z0-9+/_=.-]{16})[A-Za-z0-9+/_=-]++(?:\.[A-Za-z0-9+/_=-]++)*+"
 IP = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 CARD = r"(?:\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5}|\d{13,19})"
 PHONE = r"(?:\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})"
 SSN = r"\d{3}-\d{2}-\d{4}"
+#: Country calling codes of one and two digits; the others have three.
+COUNTRY_CODE = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
 DATE = r"(?:\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})"
 PRIVATE = rf"{EMAIL}|{SECRET}|(?<![\p{{L}}\p{{N}}])(?<![\d.]\.)(?:{CARD}|{PHONE}|{SSN}|{DATE}|{IP})(?![\p{{L}}\p{{N}}])"
 
@@ -81,12 +83,24 @@ def _filled(match: Column, digits: Column) -> Column:
 
 
 def _phone(match: Column, digits: Column, key: str) -> Column:
-    """The country code stays."""
-    code = F.regexp_extract(match, r"^\+(\d{1,3}?)[ .(-]", 1)
+    """The country code stays. Numbers that differ only in spaces or signs get the same digits."""
+    code = F.when(match.startswith("+"), F.regexp_extract(digits, f"^({COUNTRY_CODE})", 1)).otherwise("")
     rest = F.substring(digits, F.length(code) + 1, F.length(digits))
     return _filled(match, F.concat(code, _permuted(rest, key, "phone")))
 
 
+def _ssn(match: Column, digits: Column, key: str) -> Column:
+    """Another number that can have been issued: no area 000, 666 or above 899, no group 00, no serial 0000."""
+    area, group, serial = (F.substring(digits, at, n).cast("long") for at, n in ((1, 3), (4, 2), (6, 4)))
+    issued = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
+    areas = area - F.when(area > 666, 2).otherwise(1)
+    number = (areas * 99 + group - 1) * 9999 + serial - 1
+    other = F.transform(F.array(_feistel(number, 898 * 99, 9999, key, "ssn")), lambda v: F.format_string(
+        "%03d-%02d-%04d", F.floor(v / (99 * 9999)) + F.when(F.floor(v / (99 * 9999)) >= 665, 2).otherwise(1),
+        F.floor(v / 9999) % 99 + 1, v % 9999 + 1))[0]
+    return F.when(issued, other).otherwise(match)
+
+
 def _ip(match: Column, key: str) -> Column:
     parts = F.transform(F.split(match, r"\."), lambda x: x.cast("long"))
     number = F.aggregate(parts, F.lit(0).cast("long"), lambda s, x: s * 256 + x)
@@ -96,16 +110,26 @@ def _ip(match: Column, key: str) -> Column:
 
 
 def _date(match: Column, key: str) -> Column:
-    """Another day from 1900 to 2099 in the same notation; month first with slashes, day first with dots."""
+    """Another day from 1900 to 2099 in the same notation. With slashes the month comes first
+    unless only the day can; with dots the day does. Numbers without leading zeros stay so."""
     iso, slash = match.rlike(r"^\d{4}-"), match.contains("/")
     part = F.split(match, "[/.]")
+    day_first = ~slash | (part[0].cast("int") > 12)
     two = lambda x: F.lpad(x, 2, "0")
-    text = (F.when(iso, match).when(slash, F.concat_ws("-", part[2], two(part[0]), two(part[1])))
-            .otherwise(F.concat_ws("-", part[2], two(part[1]), two(part[0]))))
+    text = F.when(iso, match).otherwise(F.concat_ws("-", part[2], two(F.when(day_first, part[1]).otherwise(part[0])),
+                                                    two(F.when(day_first, part[0]).otherwise(part[1]))))
     day = F.datediff(text.try_cast("date"), F.lit(FIRST_DAY).cast("date"))
-    other = F.transform(F.array(_feistel(day, *DAYS, key, "date")), lambda d: F.date_add(F.lit(FIRST_DAY).cast("date"), d.cast("int")))[0]
-    shown = F.when(iso, F.date_format(other, "yyyy-MM-dd")).when(slash, F.date_format(other, "MM/dd/yyyy")).otherwise(F.date_format(other, "dd.MM.yyyy"))
-    return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), shown).otherwise(match)
+    short = (F.length(part[0]) == 1) | (F.length(part[1]) == 1)
+    sign = F.when(slash, "/").otherwise(".")
+
+    def shown(date: Column) -> Column:
+        number = lambda x: F.when(short, x.cast("string")).otherwise(two(x.cast("string")))
+        d, m = number(F.dayofmonth(date)), number(F.month(date))
+        return F.when(iso, date.cast("string")).otherwise(F.concat(
+            F.when(day_first, d).otherwise(m), sign, F.when(day_first, m).otherwise(d), sign, F.year(date).cast("string")))
+
+    other = F.transform(F.array(_feistel(day, *DAYS, key, "date")), lambda d: shown(F.date_add(F.lit(FIRST_DAY).cast("date"), d.cast("int"))))[0]
+    return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), other).otherwise(match)
 
 
 def _hashed(value: Column, key: str) -> Column:
@@ -115,7 +139,7 @@ def _hashed(value: Column, key: str) -> Column:
 def _secret(match: Column, key: str) -> Column:
     name = F.regexp_extract(match, r"^(\w[\w-]*\s*[=:]\s*[\"']?)", 1)
     value = F.substring(match, F.length(name) + 1, F.length(match))
-    return F.concat(name, F.substring(F.repeat(_hashed(value, key), 8), F.lit(1), F.length(value)))
+    return F.concat(name, F.rpad(_hashed(value, key), F.length(value), _hashed(value, key)))
 
 
 def pseudonym(match: Column, key: str) -> Column:
@@ -127,7 +151,7 @@ def pseudonym(match: Column, key: str) -> Column:
             .when(match.rlike("[=:]"), _secret(match, key))
             .when(whole(IP), _ip(match, key))
             .when(whole(DATE), _date(match, key))
-            .when(whole(SSN), _filled(match, _permuted(digits, key, "ssn")))
+            .when(whole(SSN), _ssn(match, digits, key))
             .when(whole(CARD), _card(match, digits, key))
             .otherwise(_phone(match, digits, key)))
 

@@ -142,6 +142,13 @@ def strict_epoch_millis(c, name: str = "InvoiceDate") -> Column:
             .otherwise(_fail(name, _c(c))))
 
 
+def lenient_epoch_millis(t: Column) -> Column:
+    """A trimmed date text as UTC epoch milliseconds by the rules of the strict parse, or
+    null where that would fail."""
+    parts = _date_parts(t)
+    return F.when(_date_ok(t, *parts), _epoch_millis(*parts))
+
+
 def strict_from_trimmed(t: Column, kind: str, name: str, parts: list[Column] | None = None) -> Column:
     """The strict parse of an already trimmed cell (null when blank). For
     dates, ``parts`` are the precomputed ``_date_parts(t)`` columns; computing

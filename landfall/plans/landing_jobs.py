@@ -59,6 +59,16 @@ def archive_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.read_landed(spark, landing)
 
 
+def migrate_text_date_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the text-date topic into the landing's current format: dates become epoch
+    milliseconds in UTC, and texts that hold no date give null. Malformed payloads are
+    dropped; both are counted."""
+    landing = new_landing(spark, "migrate_text_date_topic", schema=RETAIL_WIRE_TEXT_DATE, text_date="InvoiceDate")
+    run = L.run_landing(spark, topic_table(tables_dir, LEGACY_TOPIC).read_stream(spark), landing)
+    log.info("migrated %d messages: %d malformed payloads dropped, %d dates could not be read", run.messages, run.malformed, run.unread_dates)
+    return L.read_landed(spark, landing)
+
+
 def fixed_bucket_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive with every file in bucket-0, and the rows that landed there."""
     landing = new_landing(spark, "fixed_bucket_sink", schema=RETAIL_WIRE_TEXT_DATE,

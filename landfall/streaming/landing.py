@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQueryListener
 
 from landfall import workspace
+from landfall.functions.cells import lenient_epoch_millis, null_if_blank
 from landfall.operators.avro_decode import VALID, decode_payloads
 from landfall.operators.records import sanitize_rename
 from landfall.schemas import LANDED_NAMES, RETAIL_WIRE
@@ -75,6 +76,8 @@ class Landing:
     ``bucket`` chooses each row's directory (default: the wall-clock hour) and
     ``clean`` switches between the cleaning landing and a verbatim archive. The message
     columns in ``keep`` land beside the record, for checks of what was written.
+    ``text_date`` names a text field that holds dates: it lands as epoch milliseconds, or
+    null where it can't be read, and such texts are counted.
     """
 
     output: str
@@ -86,6 +89,7 @@ class Landing:
     strict: bool = False
     directory: str | None = None
     keep: tuple[str, ...] = ()
+    text_date: str | None = None
 
     @property
     def sink_path(self) -> str:
@@ -97,7 +101,7 @@ class Landing:
     def landed_schema(self) -> T.StructType:
         if not self.clean:
             return self.schema
-        return T.StructType([T.StructField(self.names.get(f.name, f.name), f.dataType)
+        return T.StructType([T.StructField(self.names.get(f.name, f.name), T.LongType() if f.name == self.text_date else f.dataType)
                              for f in self.schema.fields])
 
 
@@ -134,6 +138,11 @@ def land_records(messages: DataFrame, landing: Landing,
         metrics += [F.count_if(here).alias(f"messages_{p}"),
                     F.count_if(here & ~F.col(VALID)).alias(f"malformed_{p}"),
                     F.count_if(here & F.col(VALID)).alias(f"written_{p}")]
+    if landing.text_date:
+        text = null_if_blank(landing.text_date)
+        read = decoded.withColumn("__text", text).withColumn(landing.text_date, lenient_epoch_millis(F.col("__text")))
+        metrics.append(F.count_if(F.col("__text").isNotNull() & F.col(landing.text_date).isNull()).alias("unread_dates"))
+        decoded = read
     counted = decoded.observe(METRICS, *metrics)
     if landing.strict:
         kept = counted.where(F.when(F.col(VALID), F.lit(True)).otherwise(
@@ -141,7 +150,7 @@ def land_records(messages: DataFrame, landing: Landing,
     else:
         kept = counted.where(F.col(VALID))
     if landing.clean:
-        out = sanitize_rename(kept, landing.schema, names=landing.names, keep=[BUCKET, *landing.keep])
+        out = sanitize_rename(kept, landing.schema, landing.landed_schema(), names=landing.names, keep=[BUCKET, *landing.keep])
     else:
         out = kept.select(*[F.col(f.name) for f in landing.schema.fields], F.col(BUCKET), *landing.keep)
     return out.drop(BUCKET) if landing.directory is not None else out
@@ -191,6 +200,10 @@ class LandingRun:
     def written(self) -> int:
         return sum(b["written"] for b in self.batches)
 
+    @property
+    def unread_dates(self) -> int:
+        return sum(b.get("unread_dates", 0) for b in self.batches)
+
 
 class _Progress(StreamingQueryListener):
     """Keeps the progress of every micro-batch, however many there are."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.components import connected_components
 from landfall.llm.links import roots
-from landfall.llm.tables import saved, unused
+from landfall.llm.tables import saved, unused, written
 from landfall.llm.words import Words, letter_runs, mix, pieces, text_words
 
 #: Letters and digits in a run, the lowest hashes in a sketch, and how many of them bring lines together.
@@ -31,10 +31,10 @@ AGREE, DISTANCE = 7, 3
 SHORTER = 0.65
 #: Pairs of lines that are held at a time.
 PAIRS = 1 << 20
-#: Lines that are compared in one task at most; larger groups are cut into blocks.
+#: Lines that are compared in one task call, on average; larger groups are cut into blocks.
 BLOCK_LINES = 2000
-#: Lines of small groups that one task call takes together, on average.
-PACK_LINES = 500
+#: Pairs of lines whose letters are compared together, and the letters that these may have.
+TOGETHER, LETTERS = 2048, 1 << 20
 
 
 #: The bits of each byte value, spread over the eight bytes of one number.
@@ -111,8 +111,21 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              _binary(np.repeat(_marks(sketch), KEYS, axis=0))], names=["key", "simhash", "size", "marks"])
 
 
-def _near(marks: np.ndarray, others: np.ndarray, hashes: np.ndarray, other_hashes: np.ndarray) -> np.ndarray:
-    return ((marks == others).sum(axis=1, dtype=np.uint8) >= AGREE) | (np.bitwise_count(hashes ^ other_hashes) <= DISTANCE)
+_LOW, _HIGH = np.uint64(0x7F7F7F7F7F7F7F7F), np.uint64(0x8080808080808080)
+
+
+def _near(marks: np.ndarray, hashes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the lines at ``a`` are near those at ``b``. The marks are held as eight bytes a
+    number, and bytes that differ set one bit each."""
+    differ = np.zeros(len(a), np.uint8)
+    for column in marks:
+        x = column[a] ^ column[b]
+        differ += np.bitwise_count((((x & _LOW) + _LOW) | x) & _HIGH)
+    return (differ <= HASHES - AGREE) | (np.bitwise_count(hashes[a] ^ hashes[b]) <= DISTANCE)
+
+
+def _columns(marks: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(np.ascontiguousarray(marks).view(np.uint64).T)
 
 
 def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,14 +140,14 @@ def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = len(key) if batch is None else int(np.searchsorted(key, key[-1]))
         held, rows, key = rows.slice(end), rows.slice(0, end), key[:end]
         size, hashes = rows.column("size").to_numpy(), rows.column("simhash").to_numpy().view(np.uint64)
-        marks = _rows(rows.column("marks"), HASHES)
+        marks = _columns(_rows(rows.column("marks"), HASHES))
         label, found, step = np.arange(end), [], 1
         at = np.arange(end - 1)
         while len(at):
             at = at[at + step < end]
             at = at[(key[at] == key[at + step]) & (size[at] >= SHORTER * size[at + step])]
             for part in np.array_split(at, len(at) // PAIRS + 1):
-                found.append(part[_near(marks[part], marks[part + step], hashes[part], hashes[part + step])])
+                found.append(part[_near(marks, hashes, part, part + step)])
                 found[-1] = np.stack((found[-1], found[-1] + step))
             if sum(f.shape[1] for f in found) > PAIRS or not len(at):
                 a, b = np.concatenate(found, axis=1)
@@ -197,33 +210,127 @@ def edit_distance(a: str, b: str, most: float = float("inf")) -> int:
     return distance
 
 
-def _link(threshold: float):
-    def similar(a: str, b: str) -> bool:
-        most = (1 - threshold) * max(len(a), len(b))
-        return abs(len(a) - len(b)) <= most and edit_distance(a, b, most) <= most
+def _letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The code points of all texts in a row, the text and the place of each, and the texts' lengths."""
+    size = np.array([len(t) for t in texts])
+    text = np.repeat(np.arange(len(texts)), size)
+    return np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32), text, np.arange(len(text)) - (np.cumsum(size) - size)[text], size
+
+
+def edit_distances(a: list[str], b: list[str]) -> np.ndarray:
+    """The edit distance of each ``a[i]`` and ``b[i]``, none of them empty. All pairs take
+    each step together, with 64 rows of their edit tables in one number."""
+    left, left_pair, row, rows = _letters(a)
+    right, right_pair, column, columns = _letters(b)
+    words = (int(rows.max()) + 63) // 64
+    one, top = np.uint64(1), np.uint64(63)
+    # Where each letter stands in a[i], as bits; entry 0 is for letters that a[i] lacks.
+    known = np.unique(left)
+    number = np.zeros(int(max(left.max(), right.max())) + 1, np.int64)
+    number[known] = np.arange(1, len(known) + 1)
+    left, right = (pair * (len(known) + 1) + number[letter] for pair, letter in ((left_pair, left), (right_pair, right)))
+    entry = np.zeros(len(a) * (len(known) + 1), np.int32)
+    entry[left] = 1
+    entry *= np.cumsum(entry, dtype=np.int32)
+    places = np.zeros((int(entry.max()) + 1) * words, np.uint64)
+    np.add.at(places, entry[left].astype(np.int64) * words + row // 64, one << (row % 64).astype(np.uint64))
+    places = places.reshape(-1, words)
+    steps = np.zeros((int(columns.max()), len(a)), np.int32)
+    steps[column, right_pair] = entry[right]
+
+    pair, last, bit = np.arange(len(a)), (rows - 1) // 64, ((rows - 1) % 64).astype(np.uint64)
+    up, down = np.full((words, len(a)), ~np.uint64(0)), np.zeros((words, len(a)), np.uint64)
+    more, less = np.zeros_like(up), np.zeros_like(up)
+    distance = rows.copy()
+    for step, letter in enumerate(steps):
+        same = places[letter]
+        above, below = one, np.uint64(0)  # what the word before hands on; the table's first row grows by one a step
+        for w in range(words):
+            equal = same[:, w]
+            vertical = equal | down[w]
+            equal = equal | below
+            diagonal = (((equal & up[w]) + up[w]) ^ up[w]) | equal
+            more[w], less[w] = down[w] | ~(diagonal | up[w]), up[w] & diagonal
+            grown, shrunk = more[w] << one | above, less[w] << one | below
+            above, below = more[w] >> top, less[w] >> top
+            up[w], down[w] = shrunk | ~(vertical | grown), grown & vertical
+        change = (more[last, pair] >> bit & one).astype(np.int64) - (less[last, pair] >> bit & one).astype(np.int64)
+        distance += np.where(step < columns, change, 0)
+    return distance
+
 
+def one_gap_distances(codes: np.ndarray, start: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The fewest edits between the texts at ``a`` and ``b``, none of them empty, if letters are
+    replaced and one run of letters is left out. The edit distance is this or less."""
+    a, b = np.where(size[a] <= size[b], (a, b), (b, a))
+    count, gap = size[a], size[b] - size[a]
+    first = np.cumsum(count) - count
+    place = np.arange(count.sum()) - np.repeat(first - start[a], count)
+    other = place + np.repeat(start[b] - start[a], count)
+    before = codes[place] != codes[other]
+    after = codes[place] != codes[other + np.repeat(gap, count)]
+    saved_before = np.cumsum(before.astype(np.int64) - after)
+    earlier = np.concatenate(([0], saved_before))[first]
+    best = np.minimum(0, np.minimum.reduceat(saved_before, first) - earlier)
+    return gap + np.add.reduceat(after, first, dtype=np.int64) + best
+
+
+def _similar(texts: list[str], a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Whether at most so many edits lie between the texts at ``a`` and ``b``."""
+    # A step for all pairs costs as much as one for some 16 pairs by themselves.
+    if len(a) * 64 > 16 * max(len(texts[i]) for i in a):
+        return edit_distances([texts[i] for i in a], [texts[i] for i in b]) <= most
+    return np.array([edit_distance(texts[i], texts[j], m) <= m for i, j, m in zip(a, b, most)], bool)
+
+
+def _link(threshold: float):
     def link(block: pa.Table) -> pa.Table:
+        block = block.sort_by("component")
         texts = [" ".join(t.lower().split()) for t in block.column("text").to_pylist()]
+        size = np.array([len(t) for t in texts])
+        codes, start = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32), np.cumsum(size) - size
         hashes = block.column("simhash").to_numpy().view(np.uint64)
-        marks = _marks(_rows(block.column("sketch").combine_chunks(), SKETCH))
-        group = block.column("component").to_numpy()
-        own = block.column("own").to_numpy()
+        marks = _columns(_marks(_rows(block.column("sketch").combine_chunks(), SKETCH)))
+        group, own = block.column("component").to_numpy(), block.column("own").to_numpy()
         across = block.column("i")[0].as_py() != block.column("j")[0].as_py()
-        label = np.arange(len(texts))
-        for k in range(1, len(texts)):
-            near = (group[:k] == group[k]) & _near(marks[:k], marks[k], hashes[:k], hashes[k])
+        n, label = len(texts), np.arange(len(texts))
+
+        def connect(a: np.ndarray, b: np.ndarray, quick: bool) -> tuple[np.ndarray, np.ndarray]:
+            """Connect similar lines; returns the pairs that a quick look leaves open."""
+            nonlocal label
+            longest = np.maximum(size[a], size[b])
+            order = np.argsort(longest, kind="stable")
+            a, b, longest, left = a[order], b[order], longest[order], []
+            while len(a):
+                # Lines that are connected already need no comparison.
+                apart = label[a] != label[b]
+                a, b, longest = a[apart], b[apart], longest[apart]
+                end = max(1, int(np.searchsorted(longest[:TOGETHER] * np.arange(1, len(longest[:TOGETHER]) + 1), LETTERS)))
+                x, y, most = a[:end], b[:end], (1 - threshold) * longest[:end]
+                a, b, longest = a[end:], b[end:], longest[end:]
+                if len(x):
+                    same = one_gap_distances(codes, start, size, x, y) <= most if quick else _similar(texts, x, y, most)
+                    label = roots(n, np.append(x[same], np.arange(n)), np.append(y[same], label))
+                    left.append(np.stack((x[~same], y[~same])))
+            return tuple(np.concatenate(left, axis=1)) if left else (a, b)
+
+        at, step, waiting = np.arange(n), 1, []
+        while len(at):
+            at = at[at + step < n]
+            at = at[group[at] == group[at + step]]
+            a, b = at, at + step
+            some = (label[a] != label[b]) & (np.minimum(size[a], size[b]) >= threshold * np.maximum(size[a], size[b]))
             if across:
-                near &= own[:k] != own[k]
-            others = np.flatnonzero(near)
-            while len(others):
-                other, others = others[0], others[1:]
-                if similar(texts[other], texts[k]):
-                    low, high = sorted((label[other], label[k]))
-                    label[label == high] = low
-                    # Lines that are connected already need no comparison.
-                    others = others[label[others] != label[k]]
+                some &= own[a] != own[b]
+            a, b = a[some], b[some]
+            near = _near(marks, hashes, a, b)
+            waiting.append(np.stack((a[near], b[near])))
+            if sum(w.shape[1] for w in waiting) >= TOGETHER or not len(at):
+                connect(*connect(*np.concatenate(waiting, axis=1), quick=True), quick=False)
+                waiting = []
+            step += 1
         lines = block.column("first").combine_chunks()
-        some = np.flatnonzero(label != np.arange(len(texts)))
+        some = np.flatnonzero(label != np.arange(n))
         return pa.table({"a": lines.take(pa.array(some)), "b": lines.take(pa.array(label[some]))})
     return link
 
@@ -244,10 +351,11 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     stay; a text that loses all its lines becomes empty."""
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
     of_id = dict(docs.select(id_col).dtypes)[id_col]
-    lines = saved(rows.where("doc_id IS NOT NULL").mapInArrow(
-        _lines, f"doc_id {of_id}, text_hash long, line long, key_a long, key_b long, simhash long, size long, sketch binary"))
+    lines = written(rows.where("doc_id IS NOT NULL").mapInArrow(
+        _lines, f"doc_id {of_id}, text_hash long, line long, key_a long, key_b long, simhash long, size long, sketch binary"), "lines")
     place = F.struct("doc_id", "line", "text_hash")
-    classes = saved(lines.groupBy("key_a", "key_b", "simhash", "size", "sketch").agg(F.min(place).alias("first"), F.count("*").alias("copies")))
+    classes = written(lines.groupBy("key_a", "key_b", "simhash", "size", "sketch")
+                      .agg(F.min(place).alias("first"), F.count("*").alias("copies")), "distinct-lines")
 
     # Near lines among those with a common key.
     keyed = classes.select("simhash", "size", "sketch").mapInArrow(_keyed, "key long, simhash long, size long, marks binary")
@@ -267,13 +375,14 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 F.get(lines, w["first"]["line"].cast("int")).alias("text"))))))
             .dropDuplicates(["first"])
             .withColumn("own", F.pmod(F.xxhash64("first"), "blocks").cast("int")))
-    # Small groups share a task.
-    packs = members.count() // PACK_LINES + 1
+    # Small groups share a task call; the calls are spread by their number, as few bytes can mean much work.
+    packs, calls = members.agg(F.count("*"), F.coalesce(F.sum(F.col("blocks") + 1), F.lit(0)) / 2).first()
+    packs, calls = (int(lines) // BLOCK_LINES + 1 for lines in (packs, calls))
     pack = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(packs))).otherwise(F.col("component"))
     struct = classes.schema["first"].dataType.simpleString()
     links = (held.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
-             .groupBy(pack.alias("pack"), "i", "j").applyInArrow(_link(threshold), f"a {struct}, b {struct}"))
+             .withColumns({"pack": pack, "i": F.least("own", "other"), "j": F.greatest("own", "other")})
+             .repartition(2 * calls, "pack", "i", "j").groupBy("pack", "i", "j").applyInArrow(_link(threshold), f"a {struct}, b {struct}"))
     same = connected_components(links)
 
     # All occurrences but the first of each group go.

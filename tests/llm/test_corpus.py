@@ -3,6 +3,7 @@ All texts, addresses and numbers here are made up for the tests."""
 
 import collections
 import os
+import random
 import re
 
 import numpy as np
@@ -114,6 +115,23 @@ def test_simhash_takes_the_majority_of_each_bit():
         assert int(got) == sum(1 << k for k in range(64) if 2 * bits[at:end, k].sum() > end - at)
 
 
+def test_edit_distances_of_many_pairs():
+    draw = random.Random(5)
+    texts = ["".join(draw.choice("abя𝄞 ") for _ in range(size)) for size in (1, 2, 63, 64, 65, 130) for _ in range(6)]
+    texts += [t[:len(t) // 3] + "xyz" + t[len(t) // 2:] for t in texts]
+    a, b = np.triu_indices(len(texts), 1)
+    exact = np.array([line_dedup.edit_distance(texts[i], texts[j]) for i, j in zip(a, b)])
+    assert (line_dedup.edit_distances([texts[i] for i in a], [texts[i] for i in b]) == exact).all()
+
+    codes, _, _, size = line_dedup._letters(texts)
+    quick = line_dedup.one_gap_distances(codes, np.cumsum(size) - size, size, a, b)
+    for i, j, found in zip(a, b, quick):
+        short, long = sorted((texts[i], texts[j]), key=len)
+        gap = len(long) - len(short)
+        assert found == gap + min(sum(map(str.__ne__, short, long[:at] + long[at + gap:])) for at in range(len(short) + 1))
+    assert (quick >= exact).all()
+
+
 def test_each_line_stays_once(spark):
     long = "the old mill by the river was sold to a baker from the next town who wanted more room for his ovens and his carts"
     rows = [(1, f"{long}\nonly here"), (2, f"{long.upper()}!\n***\nsecond"), (3, long.replace("baker", "bakers") + "\nthird"), (4, None), (5, ""), (None, "second")]

@@ -286,7 +286,8 @@ def _similar(texts: list[str], a: np.ndarray, b: np.ndarray, most: np.ndarray) -
 def _link(threshold: float):
     def link(block: pa.Table) -> pa.Table:
         block = block.sort_by("component")
-        texts = [" ".join(t.lower().split()) for t in block.column("text").to_pylist()]
+        # Wide spaces count as letters in a word's bytes, so a line may hold nothing else.
+        texts = [" ".join(t.lower().split()) or " " for t in block.column("text").to_pylist()]
         size = np.array([len(t) for t in texts])
         codes, start = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32), np.cumsum(size) - size
         hashes = block.column("simhash").to_numpy().view(np.uint64)

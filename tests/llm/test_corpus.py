@@ -141,6 +141,12 @@ def test_each_line_stays_once(spark):
     assert found[3] == ("third", 1)
 
 
+def test_lines_of_wide_spaces_count_as_equal(spark):
+    rows = [(1, "\u3000" * 5 + "\nfirst"), (2, "\u3000" * 6 + "\nsecond")]
+    found = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.lines_removed) for r in found} == {1: (rows[0][1], 0), 2: ("second", 1)}
+
+
 def test_nearly_equal_lines_go(spark):
     """Lines with changed words and an edit similarity of 0.8 at least, among others that have nothing in common."""
     rng = np.random.default_rng(8)

@@ -15,6 +15,8 @@ log = logging.getLogger(__name__)
 MEASURES = ("recency_days", "orders", "spend")
 #: Starts that are tried; the best one counts.
 STARTS = 8
+#: Customers in a task of the clustering. Each task reports to the driver in every step of every start.
+TASK_CUSTOMERS = 250_000
 
 
 def customer_measures(lines: DataFrame) -> DataFrame:
@@ -34,12 +36,13 @@ def segment_customers(customers: DataFrame, segments: int) -> DataFrame:
     distinct points than segments, each point is a segment. The size and means of each
     segment are logged."""
     logs = [F.log(1 + F.col("recency_days")), F.log("orders"), F.log(1 + F.col("spend"))]
-    spread = customers.agg(*(f(x) for x in logs for f in (F.avg, F.stddev_pop))).first()
+    *spread, count = customers.agg(*(f(x) for x in logs for f in (F.avg, F.stddev_pop)), F.count("*")).first()
     if spread[0] is None:
         return customers.withColumn("segment", F.lit(1))
     scaled = [(x - mean) / deviation if deviation else F.lit(0.0) for x, mean, deviation in zip(logs, spread[::2], spread[1::2])]
     names = [f"x{i}" for i in range(len(scaled))]
-    points = VectorAssembler(inputCols=names, outputCol="point").transform(customers.select("*", *(x.alias(n) for x, n in zip(scaled, names)))).cache()
+    placed = customers.select("*", *(x.alias(n) for x, n in zip(scaled, names))).repartition(-(-count // TASK_CUSTOMERS))
+    points = VectorAssembler(inputCols=names, outputCol="point").transform(placed).cache()
     if points.select(*names).distinct().limit(segments + 1).count() <= segments:
         grouped = points.withColumn("group", F.xxhash64(*names))
     else:

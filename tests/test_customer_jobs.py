@@ -48,3 +48,9 @@ def test_measures(spark):
     rows = [("1", "a", None, 2, 5 * day + 9, 1.5, "x", "UK"), ("1", "b", None, 1, 5 * day, 1.0, "x", "UK"), ("2", "a", None, 1, 9 * day, 1.0, "y", "UK")]
     found = {r.customer_id: tuple(r)[1:] for r in C.customer_measures(spark.createDataFrame(rows, RETAIL_LANDED)).collect()}
     assert found == {"x": (3, 1, 4.0), "y": (0, 1, 1.0)}
+
+
+def test_few_customers_take_few_tasks(spark):
+    """Each task reports to the driver in every step of the clustering."""
+    customers = spark.range(0, 200, 1, 40).selectExpr("CAST(id AS string) AS customer_id", "id % 50 AS recency_days", "1 + id % 7 AS orders", "CAST(id * id AS double) AS spend")
+    assert C.segment_customers(customers, 3).rdd.getNumPartitions() == 1

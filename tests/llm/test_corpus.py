@@ -164,6 +164,14 @@ def test_nearly_equal_lines_go(spark):
     assert sum(r.lines_removed for r in found) >= 0.98 * near > 200
 
 
+def test_large_groups_of_lines_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "GROUP_LINES", 5)
+    line = "the old mill by the river was sold to a baker from the next town who wanted more room for his ovens and his carts"
+    rows = [(i, f"{line} {w}") for i, w in enumerate(WORDS)]
+    found = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if not r.lines_removed} == {0} and len(found) == len(WORDS)
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     text = "card 4111 1111 1111 1111, 4111111111111111; not a card 4111111111111112; ann@example.org +1 (212) 555-0100 1984-02-29 1.2.3.4 v2.0"
     one, two, none = pseudonyms.pseudonymize(spark.createDataFrame([(text,), (text,), (None,)], "text string"), "k").collect()

@@ -109,7 +109,7 @@ def erase_rows(spark: SparkSession, root: str, column: str, values: list[str]) -
     system, folder = workspace.hadoop_fs(spark, staging)
     system.mkdirs(folder)
     try:
-        tree.spread(removed, "file_path").mapInArrow(rewrite, "file_path string").write.format("noop").mode("overwrite").save()
+        tree.spread(removed, "file_path", each=tree.files_per_task(removed)).mapInArrow(rewrite, "file_path string").write.format("noop").mode("overwrite").save()
     finally:
         system.delete(folder, True)
     return removed.select("file_path", "removed_rows")

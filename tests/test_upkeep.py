@@ -111,3 +111,12 @@ def test_a_recorded_file_that_is_damaged_or_missing_stops_the_merge(spark, root)
         with pytest.raises(Exception):
             upkeep.compact_landing(spark, root, spark.createDataFrame([(name,), ("top",)], "file_path string"), f"{root}-new")
         assert not os.path.exists(f"{root}-new")
+
+
+def test_small_files_share_tasks_and_large_ones_do_not(spark):
+    """A task for each of very many small files takes longer than the work on them."""
+    def tasks(count, size):
+        files = spark.range(count).selectExpr("concat('part-', id) AS file_path", f"{size}L AS size")
+        return file_tree.read_files(files, "nowhere", RETAIL_LANDED).rdd.getNumPartitions()
+    assert tasks(250, 1000) == 3
+    assert tasks(25, 1 << 30) == 25

@@ -132,6 +132,23 @@ def test_edit_distances_of_many_pairs():
     assert (quick >= exact).all()
 
 
+def test_edit_distances_are_exact_up_to_a_limit():
+    draw = random.Random(7)
+    a = ["".join(draw.choice("abcdefgh ") for _ in range(draw.choice((5, 64, 200, 700)))) for _ in range(200)]
+    b = [t[:k] + "".join(draw.choice("abcdefgh ") for _ in range(draw.randrange(1, 90))) + t[k + draw.randrange(90):]
+         for t in a for k in [draw.randrange(len(t))]]
+    exact = np.array([line_dedup.edit_distance(x, y) for x, y in zip(a, b)])
+    most = np.array([0.1 * max(len(x), len(y)) for x, y in zip(a, b)])
+    found = line_dedup.edit_distances(a, b, most)
+    assert 20 < (exact <= most).sum() < 180 and (found > most)[exact > most].all()
+    assert (found == exact)[exact <= most].all()
+
+    codes, _, _, size = line_dedup._letters(a + b)
+    at = np.arange(len(a))
+    least = line_dedup.fewest_edits(line_dedup.letter_counts(codes, size), size, at, at + len(a))
+    assert (least <= exact).all() and (least > most).any()
+
+
 def test_each_line_stays_once(spark):
     long = "the old mill by the river was sold to a baker from the next town who wanted more room for his ovens and his carts"
     rows = [(1, f"{long}\nonly here"), (2, f"{long.upper()}!\n***\nsecond"), (3, long.replace("baker", "bakers") + "\nthird"), (4, None), (5, ""), (None, "second")]

@@ -151,12 +151,20 @@ def rows_per_bucket(per_file: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("files"), F.sum("row_count").cast("long").alias("rows")))
 
 
+#: Landed rows that a task combines, on average; they may all differ, and the task holds each once.
+COMBINED_ROWS = 1_000_000
+
+
 def record_differences(expected: DataFrame, landed: DataFrame) -> DataFrame:
     """Every distinct record that ``landed`` holds more or less often than ``expected``,
     with both counts. All columns of ``landed`` count, and null equals null. Both sides are
     combined in each task before the shuffle, so a record that is repeated very often costs
-    one row a task."""
+    one row a task. Landed files are packed so well that one split of them can hold many
+    millions of rows; these are dealt to more tasks first."""
     columns = landed.columns
+    tasks = -(-landed.count() // COMBINED_ROWS)
+    if landed.rdd.getNumPartitions() < tasks:
+        landed = landed.repartition(tasks)
     both = (expected.select(*columns, F.lit(1).alias("expected"), F.lit(0).alias("landed"))
             .union(landed.select(*columns, F.lit(0), F.lit(1))))
     return (both.groupBy(*columns).agg(F.sum("expected").alias("expected"), F.sum("landed").alias("landed"))

@@ -89,3 +89,12 @@ def test_commit_log_audit_and_orphans(spark, scratch):
     assert orphans == [("part-orphan-0", "parquet", 10)]
     assert workspace.path_exists(spark, out)
     assert spark.read.parquet(out).where(F.col("invoiceNo").isNotNull()).count() == 20
+
+
+def test_long_landings_are_compared_in_more_tasks(spark, monkeypatch):
+    """A task that combines a long split would hold all its records."""
+    monkeypatch.setattr(audit, "COMBINED_ROWS", 100)
+    landed = spark.range(0, 1000, 1, 1).selectExpr("cast(nullif(id % 500, 7) AS string) AS invoiceNo")
+    found = audit.record_differences(landed.where("invoiceNo <> '3'"), landed)
+    assert "RoundRobinPartitioning(10)" in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {("3", 0, 2), (None, 0, 2)}

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from landfall.llm import bpe, exact_dedup, jaccard_join, language, line_dedup, mixing, pseudonyms, quality, queries, sharding, vector_links
+from landfall.llm import bpe, components, exact_dedup, jaccard_join, language, line_dedup, mixing, pseudonyms, quality, queries, sharding, vector_links
 
 WORDS = "river stone cloud amber north quiet lamp garden copper winter silver harbor meadow candle orchard".split()
 
@@ -189,6 +189,28 @@ def test_large_groups_of_lines_are_compared_in_blocks(spark, monkeypatch):
     assert {r.doc_id for r in found if not r.lines_removed} == {0} and len(found) == len(WORDS)
 
 
+def test_sketches_move_once_to_their_groups(spark, monkeypatch):
+    """Groups are found by SimHash alone, and only then joined to the lines with their sketches."""
+    plans = []
+
+    def saved(df):
+        if "sketch" in df.columns:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df.checkpoint()
+
+    monkeypatch.setattr(line_dedup, "saved", saved)
+    line_dedup.dedup_lines(spark.createDataFrame([(i, f"one line\nand {w}") for i, w in enumerate(WORDS)], "doc_id long, text string"))
+    (plan,) = plans
+    assert "[simhash#" in next(row for row in plan.splitlines() if "Join" in row)
+
+
+def test_components_need_no_tables_on_the_driver(spark):
+    edges = [(i, i + 2) for i in range(40)] + [(50, 51), (51, 50), (60, 60), (None, 1)]
+    found = components.connected_components(spark.createDataFrame(edges, "a long, b long"))
+    assert {r.node: r.component for r in found.collect()} == {i: i % 2 for i in range(42)} | {50: 50, 51: 50, 60: 60}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     text = "card 4111 1111 1111 1111, 4111111111111111; not a card 4111111111111112; ann@example.org +1 (212) 555-0100 1984-02-29 1.2.3.4 v2.0"
     one, two, none = pseudonyms.pseudonymize(spark.createDataFrame([(text,), (text,), (None,)], "text string"), "k").collect()

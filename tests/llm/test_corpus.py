@@ -211,6 +211,34 @@ def test_components_need_no_tables_on_the_driver(spark):
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("few", [0, components.FEW])
+def test_long_chains_take_few_rounds(spark, monkeypatch, few):
+    """Each round is several shuffles, and the driver keeps memory for all of them."""
+    tables = []
+    monkeypatch.setattr(components, "FEW", few)
+    monkeypatch.setattr(components, "saved", lambda df: tables.append(df) or df.checkpoint())
+    edges = spark.range(600).where("id % 200 < 199").selectExpr(
+        *(f"struct(string(id + {k}) AS name, id + {k} AS place) AS {c}" for k, c in enumerate("ab")))
+    found = components.connected_components(edges).selectExpr("node.place AS node", "component.name AS component").collect()
+    first = [min(map(str, range(i, i + 200))) for i in (0, 200, 400)]
+    assert {r.node: r.component for r in found} == {i: first[i // 200] for i in range(600)}
+    assert few == 0 or len(tables) <= 4
+
+
+def test_groups_compared_whole_are_not_connected_again(spark, monkeypatch):
+    links = []
+
+    def connected_components(edges):
+        links.append(edges.count())
+        return components.connected_components(edges)
+
+    monkeypatch.setattr(line_dedup, "connected_components", connected_components)
+    line = "the old mill by the river was sold to a baker from the next town who wanted more room for his ovens and his carts"
+    found = line_dedup.dedup_lines(spark.createDataFrame([(i, f"{line} {w}") for i, w in enumerate(WORDS)], "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if not r.lines_removed} == {0}
+    assert links[0] > 0 and links[1:] == [0]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     text = "card 4111 1111 1111 1111, 4111111111111111; not a card 4111111111111112; ann@example.org +1 (212) 555-0100 1984-02-29 1.2.3.4 v2.0"
     one, two, none = pseudonyms.pseudonymize(spark.createDataFrame([(text,), (text,), (None,)], "text string"), "k").collect()
